@@ -14,9 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-HUNDRED = F.lit(Decimal(100))
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -46,7 +43,7 @@ def exact_mean(
 
 def safe_pct(num: Column | str, den: Column | str) -> Column:
     """100 x num / den, NULL when den is NULL or zero (unrounded)."""
-    return F.try_divide(_col(num) * HUNDRED, _col(den))
+    return F.try_divide(_col(num) * F.lit(Decimal(100)), _col(den))
 
 
 def pct_change(new: Column | str, old: Column | str) -> Column:

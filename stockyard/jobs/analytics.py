@@ -111,3 +111,11 @@ def sentiment_forward_returns(spark: SparkSession, landing: str) -> DataFrame:
     run = Run(spark, landing)
     sentiment = brokers.broker_sentiment(all_positions(run))
     return broker_analytics.sentiment_forward_returns(sentiment, snapshots(run))
+
+
+def sentiment_direction_model(spark: SparkSession, landing: str) -> DataFrame:
+    """Held-out accuracy of a next-day direction model on broker pressure and recent returns."""
+    from stockyard.plans.direction_model import fit_and_score, labelled_examples
+
+    run = Run(spark, landing)
+    return fit_and_score(labelled_examples(all_positions(run), snapshots(run)))

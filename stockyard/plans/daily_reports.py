@@ -10,11 +10,13 @@ from stockyard.functions.numeric import exact_mean, safe_pct
 from stockyard.operators.ranking import top_and_bottom, top_n
 from stockyard.operators.slicing import latest_slice
 
-DAILY_TIE_BREAK = [
-    F.col("stock_symbol").asc_nulls_last(),
-    F.col("company_name").asc_nulls_last(),
-    F.col("as_of_date").asc_nulls_last(),
-]
+def _tie_break() -> list:
+    """Order that settles ties on a board: symbol, company name, snapshot date."""
+    return [
+        F.col("stock_symbol").asc_nulls_last(),
+        F.col("company_name").asc_nulls_last(),
+        F.col("as_of_date").asc_nulls_last(),
+    ]
 
 
 def daily_market_summary(live: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def _latest(live: DataFrame) -> DataFrame:
 def top_turnover(live: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` live rows of the latest trade date with the highest traded amount."""
     rows = _latest(live).where(F.col("amount").isNotNull())
-    board = top_n(rows, [F.col("amount").desc(), *DAILY_TIE_BREAK], n)
+    board = top_n(rows, [F.col("amount").desc(), *_tie_break()], n)
     return board.select(
         "stock_symbol",
         "company_name",
@@ -53,7 +55,7 @@ def top_turnover(live: DataFrame, n: int = 10) -> DataFrame:
 def top_volume(live: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` live rows of the latest trade date with the highest volume."""
     rows = _latest(live).where(F.col("volume").isNotNull())
-    board = top_n(rows, [F.col("volume").desc(), *DAILY_TIE_BREAK], n)
+    board = top_n(rows, [F.col("volume").desc(), *_tie_break()], n)
     return board.select(
         "stock_symbol",
         "company_name",
@@ -72,7 +74,7 @@ def most_volatile(live: DataFrame, n: int = 10) -> DataFrame:
     rows = rows.withColumn("true_range", F.col("max_price") - F.col("min_price")).withColumn(
         "__v", safe_pct("true_range", "previous_closing")
     )
-    board = top_n(rows, [F.col("__v").desc_nulls_last(), *DAILY_TIE_BREAK], n)
+    board = top_n(rows, [F.col("__v").desc_nulls_last(), *_tie_break()], n)
     return board.select(
         "stock_symbol",
         "company_name",
@@ -92,8 +94,8 @@ def top_movers(live: DataFrame, n: int = 10) -> DataFrame:
     rows = _latest(live).where(F.col("percent_change").isNotNull())
     board = top_and_bottom(
         rows,
-        [F.col("percent_change").desc(), *DAILY_TIE_BREAK],
-        [F.col("percent_change").asc(), *DAILY_TIE_BREAK],
+        [F.col("percent_change").desc(), *_tie_break()],
+        [F.col("percent_change").asc(), *_tie_break()],
         n,
     )
     return board.select(

@@ -12,7 +12,11 @@ from stockyard.functions.numeric import exact_mean, safe_pct
 from stockyard.operators.ranking import top_and_bottom, top_n
 
 PAIR = ["stock_symbol", "company_name"]
-PAIR_TIE_BREAK = [F.col("stock_symbol").asc_nulls_last(), F.col("company_name").asc_nulls_last()]
+
+
+def _pair_tie_break() -> list:
+    """Order that settles ties between (symbol, company) groups."""
+    return [F.col("stock_symbol").asc_nulls_last(), F.col("company_name").asc_nulls_last()]
 
 
 def historical_market_summary(history: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def historical_top_turnover(history: DataFrame, n: int = 10) -> DataFrame:
         exact_mean(amt, 2, T.DecimalType(24, 2)).alias("avg_amount"),
         F.max(amt).cast(T.DecimalType(22, 4)).alias("max_amount"),
     )
-    return top_n(groups, [F.col("total_amount").desc(), *PAIR_TIE_BREAK], n)
+    return top_n(groups, [F.col("total_amount").desc(), *_pair_tie_break()], n)
 
 
 def historical_top_volume(history: DataFrame, n: int = 10) -> DataFrame:
@@ -50,7 +54,7 @@ def historical_top_volume(history: DataFrame, n: int = 10) -> DataFrame:
         exact_mean(vol, 2, T.DecimalType(24, 2), integral=True).alias("avg_volume"),
         F.max(vol).cast("bigint").alias("max_volume"),
     )
-    return top_n(groups, [F.col("total_volume").desc(), *PAIR_TIE_BREAK], n)
+    return top_n(groups, [F.col("total_volume").desc(), *_pair_tie_break()], n)
 
 
 def historical_volatility(history: DataFrame, n: int = 10, periods: int = 252) -> DataFrame:
@@ -69,7 +73,7 @@ def historical_volatility(history: DataFrame, n: int = 10, periods: int = 252) -
         )
         .where(F.col("total_trading_days") > 1)
     )
-    return top_n(groups, [F.col("annualized_volatility_sd").desc_nulls_last(), *PAIR_TIE_BREAK], n)
+    return top_n(groups, [F.col("annualized_volatility_sd").desc_nulls_last(), *_pair_tie_break()], n)
 
 
 def historical_movers(history: DataFrame, n: int = 100) -> DataFrame:
@@ -86,8 +90,8 @@ def historical_movers(history: DataFrame, n: int = 100) -> DataFrame:
     avg = F.col("avg_percent_change")
     return top_and_bottom(
         groups,
-        [avg.desc_nulls_last(), *PAIR_TIE_BREAK],
-        [avg.asc_nulls_last(), *PAIR_TIE_BREAK],
+        [avg.desc_nulls_last(), *_pair_tie_break()],
+        [avg.asc_nulls_last(), *_pair_tie_break()],
         n,
     )
 
@@ -103,7 +107,7 @@ def historical_range_volatility(history: DataFrame, n: int = 10) -> DataFrame:
         exact_mean("__v", 15).alias("__avg_v"),
         F.max("__v").alias("__max_v"),
     )
-    board = top_n(groups, [F.col("__avg_v").desc_nulls_last(), *PAIR_TIE_BREAK], n)
+    board = top_n(groups, [F.col("__avg_v").desc_nulls_last(), *_pair_tie_break()], n)
     return board.select(
         *PAIR,
         "no_of_day",

@@ -41,14 +41,18 @@ def dedup_quotes(df: DataFrame) -> DataFrame:
     return keep_first(df, QUOTE_KEY, nulls_last_order(QUOTE_TIE_COLUMNS))
 
 
-def type_quotes(df: DataFrame, run_ts: _dt.datetime) -> DataFrame:
-    """Hash the key from the raw text, turn '' into NULL and cast strictly."""
+def type_quotes(df: DataFrame, run_ts: _dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Hash the key from the raw text, turn '' into NULL and cast strictly.
+
+    Columns named in ``keep`` pass through unchanged, before ``loaded_at``.
+    """
     cols = [surrogate_key("stock_symbol", "as_of_date").alias("stock_date_key")]
     for c in QUOTE_TEXT_COLUMNS:
         if c in QUOTE_TYPES:
             cols.append(strict_cast(blank_as_null(c), QUOTE_TYPES[c], c).alias(c))
         else:
             cols.append(F.col(c))
+    cols.extend(F.col(c) for c in keep)
     cols.append(F.lit(run_ts).cast("timestamp").alias("loaded_at"))
     return df.select(*cols)
 
