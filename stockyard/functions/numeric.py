@@ -49,3 +49,19 @@ def safe_pct(num: Column | str, den: Column | str) -> Column:
 def pct_change(new: Column | str, old: Column | str) -> Column:
     """100 x (new - old) / old, NULL when old is NULL or zero (unrounded)."""
     return safe_pct(_col(new) - _col(old), old)
+
+
+def exact_ratio(num: Column | str, den: Column | str, scale: int) -> Column:
+    """``num / den`` of two whole-number columns rounded once, halves away from zero, to ``scale`` places.
+
+    Integer division plus the remainder decide the last digit, so no
+    intermediate decimal rounding can move it.  NULL when either side is
+    NULL or ``den`` is zero.
+    """
+    whole = T.DecimalType(38, 0)
+    n = _col(num).cast(whole) * F.lit(10**scale).cast(whole)
+    d = F.when(_col(den) != 0, _col(den).cast(whole))
+    q = F.call_function("div", n, d).cast(whole)
+    r = n - q * d
+    step = F.when(F.abs(r) * 2 >= F.abs(d), F.signum(n) * F.signum(d)).otherwise(F.lit(0)).cast(whole)
+    return ((q + step) / F.lit(10**scale).cast(whole)).cast(T.DecimalType(38, scale))

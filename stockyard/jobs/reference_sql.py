@@ -240,8 +240,8 @@ SELECT {SNAPSHOT_COLUMNS} FROM snap_all"""
 
 WEEKLY_OHLCV_SQL = f"""WITH {SNAPSHOTS}
 SELECT stock_symbol, CAST(date_trunc('week', trade_date) AS DATE) AS week_start,
-       arg_min(opening_price, trade_date) AS open_price, max(max_price) AS high_price, min(min_price) AS low_price,
-       arg_max(closing_price, trade_date) AS close_price,
+       arg_min_null(opening_price, trade_date) AS open_price, max(max_price) AS high_price, min(min_price) AS low_price,
+       arg_max_null(closing_price, trade_date) AS close_price,
        CAST(sum(coalesce(volume, 0)) AS BIGINT) AS volume, count(*) AS trading_days
 FROM s GROUP BY stock_symbol, date_trunc('week', trade_date)"""
 
