@@ -22,6 +22,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockyard.session import workspace_root
+
 FEATURES = ["buy_pressure", "top3_buy_share", "top3_sell_share", "ret_1d", "ret_5d"]
 
 
@@ -96,7 +98,14 @@ def labelled_examples(positions: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def fit_and_score(examples: DataFrame, train_share: float = 0.8) -> DataFrame:
-    """Fit on the earlier scrape dates, score the later ones; one row of held-out metrics."""
+    """Fit on the earlier scrape dates, score the later ones; one row of held-out metrics.
+
+    The examples are checkpointed to the shared checkpoint folder first: the
+    split, every optimiser pass and the evaluation then read them back instead
+    of recomputing the feature joins, and a lost executor costs only a re-read.
+    """
+    workspace_root(examples.sparkSession)
+    examples = examples.checkpoint(eager=True)
     dates = examples.select(F.unix_date("scraped_date").alias("__day"))
     cut = dates.select(F.percentile_approx("__day", train_share)).scalar()
     split = examples.withColumn("__train", F.unix_date("scraped_date") <= cut)

@@ -25,24 +25,36 @@ def latest_extracts(extracts: DataFrame) -> DataFrame:
 
 
 def split_fields(line: Column) -> Column:
-    """CSV fields of a line, surrounding quotes removed and doubled quotes unescaped."""
-    raw = F.split(line, UNQUOTED_COMMA)
-    return F.transform(
-        raw,
+    """CSV fields of a line, surrounding quotes removed and doubled quotes unescaped.
+
+    A line without any double quote is split on plain commas; only quoted
+    lines pay for the quote-aware pattern.
+    """
+    quoted = F.transform(
+        F.split(line, UNQUOTED_COMMA),
         lambda f: F.when(
             f.rlike(r'^".*"$'), F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')
         ).otherwise(f),
     )
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",")).otherwise(quoted)
 
 
-def _lines(extracts: DataFrame) -> DataFrame:
+def _header(text: Column) -> Column:
     # The header is cut from the start of the text only, so exploding a large
     # file never re-reads the whole text for each of its lines.
-    header = F.regexp_replace(F.substring_index(F.col("csv_text"), "\n", 1), "\r$", "")
-    return extracts.select(
-        "extract_id",
-        header.alias("__header"),
-        F.posexplode(F.split(F.col("csv_text"), LINE_BREAK)).alias("__n", "__line"),
+    return F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
+
+
+def _lines(extracts: DataFrame, *per_file: Column) -> DataFrame:
+    """Data lines of each extract (header and blank lines dropped) with ``per_file`` columns.
+
+    ``per_file`` is projected before the explode, so it is evaluated once per
+    extract rather than once per line.
+    """
+    files = extracts.select("extract_id", *per_file, "csv_text")
+    kept = [c for c in files.columns if c != "csv_text"]
+    return files.select(
+        *kept, F.posexplode(F.split(F.col("csv_text"), LINE_BREAK)).alias("__n", "__line")
     ).where((F.col("__n") > 0) & (F.col("__line") != ""))
 
 
@@ -66,18 +78,25 @@ def read_holdings_by_name(extracts: DataFrame) -> DataFrame:
 
     A line with more fields than its header is skipped, a shorter one is
     padded with NULL; a column absent from the header is '' in every row;
-    blank cells become NULL.
+    blank cells become NULL.  The header is parsed once per extract: each
+    line carries only the field count of its header and the position of
+    every column in it.
     """
-    lines = _lines(extracts).select(
-        header_names(F.col("__header")).alias("__names"), split_fields(F.col("__line")).alias("__f")
+    names = header_names(_header(F.col("csv_text")))
+    per_file = [F.size(names).alias("__width")] + [
+        F.array_position(names, c).cast("int").alias(f"__pos_{c}") for c in HOLDING_COLUMNS
+    ]
+    lines = _lines(extracts, *per_file).select(
+        "__width", *[f"__pos_{c}" for c in HOLDING_COLUMNS], split_fields(F.col("__line")).alias("__f")
     )
-    lines = lines.where(F.size("__f") <= F.size("__names"))
+    lines = lines.where(F.size("__f") <= F.col("__width"))
     cols = []
     for c in HOLDING_COLUMNS:
-        pos = F.array_position(F.col("__names"), c).cast("int")
-        value = F.when(pos > 0, _cell(F.try_element_at(F.col("__f"), pos))).otherwise(F.lit(""))
-        if c == "quantity":
-            value = F.when(pos > 0, _quantity(F.try_element_at(F.col("__f"), pos)))
+        pos = F.col(f"__pos_{c}")
+        cell = F.try_element_at(F.col("__f"), pos)
+        value = F.when(pos > 0, _quantity(cell) if c == "quantity" else _cell(cell))
+        if c != "quantity":
+            value = value.otherwise(F.lit(""))
         cols.append(value.alias(c))
     return lines.select(*cols)
 
