@@ -57,3 +57,8 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, sf_medium, name, job, sql):
     assert_matches_sql(job(spark, sf_medium), sf_medium, sql)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql):
+    assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
