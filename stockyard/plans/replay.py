@@ -58,7 +58,10 @@ def daily_build_replay(raw: DataFrame, run_ts: _dt.datetime) -> DataFrame:
         snapshot_time().alias("__ts"),
         surrogate_key("stock_symbol", "as_of_date").alias("__key"),
     )
-    runs = _runs(rows)
+    # One row per fetch day, so its size is bounded by the calendar; broadcasting
+    # it keeps the log from being shuffled on the quote date, which every row of
+    # a day shares.
+    runs = F.broadcast(_runs(rows))
     cand = rows.join(
         runs,
         (rows["__qdate"] == runs["__latest"])

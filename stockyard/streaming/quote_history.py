@@ -58,7 +58,9 @@ def newer_than_earlier_polls(batch: DataFrame, prior_mark) -> tuple[DataFrame, D
         thresholds = thresholds.withColumn(
             "__before", F.greatest(F.col("__before"), F.lit(prior_mark).cast(T.TimestampNTZType()))
         )
-    taken = rows.join(thresholds.select("fetched_at", "__before"), "fetched_at").where(
+    # One row per poll of the micro-batch: broadcast, so the batch is not
+    # shuffled on fetched_at, which every row of a poll shares.
+    taken = rows.join(F.broadcast(thresholds.select("fetched_at", "__before")), "fetched_at").where(
         F.col("__before").isNull() | (F.col("__ts") > F.col("__before"))
     )
     mark = per_poll.agg(F.max("__poll_max").alias("mark"))
