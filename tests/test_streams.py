@@ -78,3 +78,27 @@ def test_latest_board_holds_newest_snapshot_per_symbol(spark, sf_small, tmp_path
     raw = raw[raw["stock_symbol"].notna() & raw["as_of_date"].notna() & (raw["as_of_date"] != "")]
     newest = pd.to_datetime(raw["as_of_date"], format="ISO8601").groupby(raw["stock_symbol"]).max()
     assert got == {s: t.to_pydatetime() for s, t in newest.items()}
+
+
+def test_sentiment_stream_restart_matches_batch_history(spark, sf_small, tmp_path):
+    from stockyard.jobs import models
+    from stockyard.sinks.tables import read_loads
+    from stockyard.streaming.sentiment_history import start_sentiment_stream
+
+    raw = spark.read.parquet(os.path.join(sf_small, "broker_holdings.parquet"))
+    day = F.to_date(F.col("scraped_at").try_cast("timestamp_ntz"))
+    days = sorted(r[0] for r in raw.select(day.alias("d")).where("d is not null").distinct().collect())
+    cuts = [days[0], days[len(days) // 3], days[2 * len(days) // 3], None]
+    log, target, ckpt = str(tmp_path / "log"), str(tmp_path / "hist"), str(tmp_path / "ckpt")
+    for lo, hi in zip(cuts, cuts[1:]):
+        part = raw.where(day >= F.lit(lo)) if hi is None else raw.where((day >= F.lit(lo)) & (day < F.lit(hi)))
+        part.coalesce(1).write.mode("append").parquet(log)
+        start_sentiment_stream(spark, log, target, ckpt).awaitTermination()
+    start_sentiment_stream(spark, log, target, ckpt).awaitTermination()
+
+    cols = [c for c in read_loads(spark, target).columns if c != "loaded_at"]
+    streamed = sorted((tuple(r) for r in read_loads(spark, target).select(*cols).collect()), key=repr)
+    batch = sorted(
+        (tuple(r) for r in models.broker_sentiment_history(spark, sf_small).select(*cols).collect()), key=repr
+    )
+    assert streamed == batch
