@@ -72,9 +72,9 @@ def broker_page_rejects(spark: SparkSession, landing: str) -> DataFrame:
 def ingest_broker_pages(spark: SparkSession, landing: str) -> DataFrame:
     """Raw holdings from stored broker pages: rejects aside, dated CSV extracts, raw log append."""
     run = Run(spark, landing)
-    stored = run.table("broker_pages")
-    replace_table(pages.broker_page_rejects(stored), run.path("broker_page_rejects"))
-    rows = replace_table(pages.holdings_from_pages(stored), run.path("parsed_broker_pages"))
+    parsed = replace_table(pages.parse_broker_pages(run.table("broker_pages")), run.path("parsed_broker_pages"))
+    replace_table(pages.rejects_of_parsed(parsed), run.path("broker_page_rejects"))
+    rows = replace_table(pages.holdings_of_parsed(parsed), run.path("broker_page_holdings"))
     write_dated_csv(
         rows.withColumn("run_date", F.col("scraped_at").cast("date")), run.path("holding_extracts")
     )

@@ -22,20 +22,18 @@ def _with_day_parts(df: DataFrame, date_col: str) -> DataFrame:
     )
 
 
-def export_by_day(df: DataFrame, root: str, date_col: str = "trade_date", files_per_day: int = 1) -> None:
+def export_by_day(df: DataFrame, root: str, date_col: str = "trade_date") -> None:
     """Write ``root/year=YYYY/month=MM/day=DD`` Parquet, replacing only the days present.
 
     Rows with a NULL date are not written and an empty frame changes nothing
-    (dynamic partition overwrite).  Each day is written by ``files_per_day``
-    tasks, spread by a hash of the row, so a large day is not one task.
+    (dynamic partition overwrite).  The rows are rebalanced on the day columns:
+    adaptive execution packs small days into one task and splits a large day
+    over several, so no day is written by a single oversized task.
     """
     rows = _with_day_parts(df.where(F.col(date_col).isNotNull()), date_col)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
-    spread = rows.repartition(*[F.col(c) for c in DAY_PARTS], salt) if files_per_day > 1 else rows.repartition(
-        *[F.col(c) for c in DAY_PARTS]
-    )
     (
-        spread.write.mode("overwrite")
+        rows.hint("rebalance", *DAY_PARTS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*DAY_PARTS)
         .parquet(root)
@@ -58,10 +56,12 @@ def write_dated_csv(df: DataFrame, root: str, date_col: str = "run_date") -> Non
     """Write one headed CSV extract per date under ``root/<date_col>=YYYY-MM-DD``.
 
     Rewriting a date replaces its extract only (dynamic partition overwrite);
-    the date itself is the folder name, not a CSV column.
+    the date itself is the folder name, not a CSV column.  Rebalancing on the
+    date keeps a small date in one headed file and splits a large one into
+    several headed part files of the same folder.
     """
     (
-        df.repartition(F.col(date_col))
+        df.hint("rebalance", date_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)

@@ -112,21 +112,25 @@ def _side_rows(columns: Column, side: str) -> Column:
     ).otherwise(F.array().cast("array<struct<broker:string,quantity:decimal(22,4),type:string>>"))
 
 
-def _parsed_pages(pages: DataFrame) -> DataFrame:
+def parse_broker_pages(pages: DataFrame) -> DataFrame:
+    """Each stored page with its buyer and seller tables parsed into header rows.
+
+    Parsing is the expensive step; a job that needs both the rejects and the
+    rows writes this frame once and derives both from it.
+    """
     return pages.select(
         "page_id",
         "symbol",
         "period_range",
         F.col("scraped_at").cast("timestamp_ntz").alias("scraped_at"),
-        table_columns(F.col("buyer_html")).alias("__buy"),
-        table_columns(F.col("seller_html")).alias("__sell"),
+        table_columns(F.col("buyer_html")).alias("buy_columns"),
+        table_columns(F.col("seller_html")).alias("sell_columns"),
     )
 
 
-def broker_page_rejects(pages: DataFrame) -> DataFrame:
-    """Pages whose buyer or seller table has header rows of unequal length."""
-    parsed = _parsed_pages(pages)
-    bad_buy, bad_sell = uneven(F.col("__buy")), uneven(F.col("__sell"))
+def rejects_of_parsed(parsed: DataFrame) -> DataFrame:
+    """Parsed pages whose buyer or seller table has header rows of unequal length."""
+    bad_buy, bad_sell = uneven(F.col("buy_columns")), uneven(F.col("sell_columns"))
     return parsed.where(bad_buy | bad_sell).select(
         "page_id",
         "symbol",
@@ -135,11 +139,21 @@ def broker_page_rejects(pages: DataFrame) -> DataFrame:
     )
 
 
-def holdings_from_pages(pages: DataFrame) -> DataFrame:
-    """Raw holding rows of every page that is not rejected, buyer rows then seller rows."""
-    parsed = _parsed_pages(pages).where(~uneven(F.col("__buy")) & ~uneven(F.col("__sell")))
-    rows = F.concat(_side_rows(F.col("__buy"), "Buy"), _side_rows(F.col("__sell"), "Sell"))
-    exploded = parsed.select(
+def holdings_of_parsed(parsed: DataFrame) -> DataFrame:
+    """Raw holding rows of every parsed page that is not rejected, buyer rows then seller rows."""
+    kept = parsed.where(~uneven(F.col("buy_columns")) & ~uneven(F.col("sell_columns")))
+    rows = F.concat(_side_rows(F.col("buy_columns"), "Buy"), _side_rows(F.col("sell_columns"), "Sell"))
+    exploded = kept.select(
         "symbol", F.trim(F.col("period_range")).alias("period_range"), "scraped_at", F.inline(rows)
     )
     return exploded.select("broker", "quantity", "type", "symbol", "period_range", "scraped_at")
+
+
+def broker_page_rejects(pages: DataFrame) -> DataFrame:
+    """Pages whose buyer or seller table has header rows of unequal length."""
+    return rejects_of_parsed(parse_broker_pages(pages))
+
+
+def holdings_from_pages(pages: DataFrame) -> DataFrame:
+    """Raw holding rows of every page that is not rejected, buyer rows then seller rows."""
+    return holdings_of_parsed(parse_broker_pages(pages))
