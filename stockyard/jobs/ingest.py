@@ -112,7 +112,7 @@ def write_holding_extract_files(spark: SparkSession, landing: str) -> DataFrame:
     ).where(F.col("run_date").isNotNull())
     root = run.path("holding_extracts")
     write_dated_csv(dated.select(*HOLDING_COLUMNS, "run_date"), root)
-    back = spark.read.schema(EXTRACT_READ_SCHEMA).option("header", True).csv(root)
+    back = spark.read.schema(EXTRACT_READ_SCHEMA).option("header", True).option("escape", '"').csv(root)
     return back.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
 
 

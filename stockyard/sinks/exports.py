@@ -58,13 +58,15 @@ def write_dated_csv(df: DataFrame, root: str, date_col: str = "run_date") -> Non
     Rewriting a date replaces its extract only (dynamic partition overwrite);
     the date itself is the folder name, not a CSV column.  Rebalancing on the
     date keeps a small date in one headed file and splits a large one into
-    several headed part files of the same folder.
+    several headed part files of the same folder.  Quotes inside a field are
+    doubled, as standard CSV readers expect.
     """
     (
         df.hint("rebalance", date_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
+        .option("escape", '"')
         .partitionBy(date_col)
         .csv(root)
     )

@@ -7,12 +7,13 @@ Python call.  Fields split on commas outside double quotes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockyard.operators.dedup import keep_first
 from stockyard.schemas import HOLDING_COLUMNS
+from stockyard.session import path_exists
 
 LINE_BREAK = r"\r?\n"
 # A comma followed by an even number of double quotes up to the end of the line.
@@ -110,3 +111,29 @@ def read_holdings_by_position(extracts: DataFrame) -> DataFrame:
         cell = F.try_element_at(F.col("__f"), F.lit(i))
         cols.append((_quantity(cell) if c == "quantity" else _cell(cell)).alias(c))
     return lines.select(*cols)
+
+
+EXTRACT_SCHEMA = "extract_id bigint, file_name string, csv_text string"
+
+
+def extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """Headed CSV files under ``path`` as extract rows (one row per file; none if ``path`` is absent).
+
+    Each file is read whole, so a quoted field may hold a line break's
+    neighbours without a file being split between tasks.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], EXTRACT_SCHEMA)
+    files = spark.read.text(path, wholetext=True)
+    name = F.col("_metadata.file_path")
+    return files.select(F.xxhash64(name).alias("extract_id"), name.alias("file_name"), F.col("value").alias("csv_text"))
+
+
+def read_holdings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Holding rows of the CSV files under ``path``, matched by header name (see ``read_holdings_by_name``)."""
+    return read_holdings_by_name(extract_files(spark, path))
+
+
+def read_holdings_csv_lenient(spark: SparkSession, path: str) -> DataFrame:
+    """Holding rows of the CSV files under ``path`` by field position, lines over six fields skipped."""
+    return read_holdings_by_position(extract_files(spark, path))

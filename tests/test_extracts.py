@@ -127,3 +127,23 @@ def test_quoted_comma_and_doubled_quote(spark):
     got = rows.where("broker = '18,5'").select("symbol", "quantity").first()
     assert got.symbol == 'A "Q" C'
     assert got.quantity == Decimal("-40.5000")
+
+
+def test_csv_files_round_trip(spark, tmp_path):
+    from stockyard.sinks.exports import write_dated_csv
+
+    frame = _frame(spark)
+    rows = extracts.read_holdings_by_name(extracts.latest_extracts(frame))
+    dated = rows.withColumn("run_date", F.lit("2026-01-05").cast("date"))
+    root = str(tmp_path / "extracts")
+    write_dated_csv(dated, root)
+    back = extracts.read_holdings_csv(spark, root)
+    # Blank cells read back as NULL, so an empty text written out returns as NULL.
+    want = [tuple(None if v == "" else v for v in r) for r in rows.collect()]
+    assert sorted((tuple(r) for r in back.collect()), key=_key) == sorted(want, key=_key)
+    lenient = extracts.read_holdings_csv_lenient(spark, root)
+    assert lenient.count() == rows.count()
+
+
+def test_absent_csv_folder_loads_nothing(spark, tmp_path):
+    assert extracts.read_holdings_csv(spark, str(tmp_path / "missing")).count() == 0
