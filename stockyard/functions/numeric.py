@@ -23,22 +23,40 @@ def round_half_up(c: Column | str, scale: int) -> Column:
     return F.round(_col(c), scale)
 
 
+def rounded_quotient(num: Column | str, den: Column | str, scale: int) -> Column:
+    """``num / den`` rounded once, halves away from zero, to ``scale`` places.
+
+    ``num`` is a decimal or whole number and ``den`` a positive whole number.
+    A floor of the decimal quotient is only an estimate (Spark rounds the
+    quotient at its own scale), so the remainder corrects it by one where
+    needed and then decides the last digit: no intermediate rounding can move
+    it.  NULL when either side is NULL or ``den`` is zero.
+    """
+    unit = F.lit(Decimal(10**scale))
+    d = F.when(_col(den) > 0, _col(den).cast(T.DecimalType(38, 0)))
+    a = F.abs(_col(num)) * unit
+    q = F.floor(a / d)
+    r = a - q * d
+    q = F.when(r < 0, q - 1).when(r >= d, q + 1).otherwise(q)
+    r = a - q * d
+    whole = q + F.when(r * 2 >= d, F.lit(1)).otherwise(F.lit(0))
+    signed = F.when(_col(num) < 0, -whole).otherwise(whole)
+    return (signed.cast(T.DecimalType(38, 0)) / unit).cast(T.DecimalType(38, scale))
+
+
 def exact_mean(
     c: Column | str, scale: int, out: T.DataType | None = None, integral: bool = False
 ) -> Column:
     """Aggregate: mean of the non-null values, computed exactly and rounded once.
 
     Pass ``integral=True`` for integer columns: they are summed as decimals so
-    the quotient is a decimal with enough places.  NULL when there are no values.
+    the sum cannot overflow.  NULL when there are no values.
     """
     x = _col(c)
     if integral:
         x = x.cast(T.DecimalType(20, 0))
-    total = F.sum(x)
-    n = F.count(x).cast(T.DecimalType(12, 0))
-    mean = F.try_divide(total, n)
-    r = F.round(mean, scale)
-    return r.cast(out) if out is not None else r
+    mean = rounded_quotient(F.sum(x), F.count(x), scale)
+    return mean.cast(out) if out is not None else mean
 
 
 def safe_pct(num: Column | str, den: Column | str) -> Column:
@@ -54,14 +72,9 @@ def pct_change(new: Column | str, old: Column | str) -> Column:
 def exact_ratio(num: Column | str, den: Column | str, scale: int) -> Column:
     """``num / den`` of two whole-number columns rounded once, halves away from zero, to ``scale`` places.
 
-    Integer division plus the remainder decide the last digit, so no
-    intermediate decimal rounding can move it.  NULL when either side is
-    NULL or ``den`` is zero.
+    NULL when either side is NULL or ``den`` is zero.
     """
     whole = T.DecimalType(38, 0)
-    n = _col(num).cast(whole) * F.lit(10**scale).cast(whole)
-    d = F.when(_col(den) != 0, _col(den).cast(whole))
-    q = F.call_function("div", n, d).cast(whole)
-    r = n - q * d
-    step = F.when(F.abs(r) * 2 >= F.abs(d), F.signum(n) * F.signum(d)).otherwise(F.lit(0)).cast(whole)
-    return ((q + step) / F.lit(10**scale).cast(whole)).cast(T.DecimalType(38, scale))
+    n, d = _col(num).cast(whole), _col(den).cast(whole)
+    flipped = F.when(d < 0, -n).otherwise(n)
+    return rounded_quotient(flipped, F.abs(d), scale)

@@ -49,3 +49,20 @@ def test_exact_mean_ignores_nulls(spark):
     assert got == Decimal("1.6667")
     empty = df.where(F.lit(False)).agg(exact_mean("x", 4).alias("m")).first().m
     assert empty is None
+
+
+DECIMALS = st.lists(
+    st.one_of(st.none(), st.decimals(min_value=-(10**9), max_value=10**9, places=4, allow_nan=False, allow_infinity=False)),
+    min_size=1,
+    max_size=30,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(DECIMALS, st.integers(0, 6))
+def test_exact_mean_rounds_once(spark, values, scale):
+    df = spark.createDataFrame([(v,) for v in values], "x decimal(18,4)")
+    got = df.agg(exact_mean("x", scale).alias("m")).first().m
+    present = [Fraction(v) for v in values if v is not None]
+    want = _half_away(sum(present) / len(present), scale) if present else None
+    assert got == want
