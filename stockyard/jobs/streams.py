@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockyard.jobs.context import Run
 from stockyard.plans.replay import daily_build_replay as replay_plan
 from stockyard.plans.replay import latest_fetch_per_key, typed_with_fetch
-from stockyard.sinks.tables import merge_by_key, read_version
+from stockyard.sinks.tables import merge_by_key
 from stockyard.streaming.latest_quotes import read_board, start_board_stream
 from stockyard.streaming.quote_history import read_quote_history, start_quote_history_stream
 from stockyard.streaming.sentiment_history import start_sentiment_stream
@@ -66,7 +66,8 @@ def merge_stock_history(spark: SparkSession, landing: str) -> DataFrame:
     target = run.path("stock_history_merged")
     key = ["stock_date_key"]
     order = [F.col("fetched_at").desc_nulls_last()]
-    merge_by_key(typed_with_fetch(latest_fetch_per_key(raw), run.ts), target, key, order)
+    # The snapshot day is a function of the key's as_of_date, so a key stays in its day.
+    day = F.to_date(F.col("as_of_date"))
+    merge_by_key(typed_with_fetch(latest_fetch_per_key(raw), run.ts), target, key, order, day)
     last_poll = raw.where(F.col("fetched_at") == raw.select(F.max("fetched_at")).scalar())
-    merge_by_key(typed_with_fetch(latest_fetch_per_key(last_poll), run.ts), target, key, order)
-    return read_version(spark, target)
+    return merge_by_key(typed_with_fetch(latest_fetch_per_key(last_poll), run.ts), target, key, order, day)

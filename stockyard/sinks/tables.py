@@ -3,9 +3,10 @@
 Plain Parquet has no transactions, so appends are made safe by giving every
 load its own folder ``<table>/load=<id>``: a retried load overwrites only its
 own folder, and the high-water mark of an incremental append is computed
-without it.  Keyed merges write a new version folder ``<table>/v=<n>`` and
-readers take the highest complete version, so a failed merge leaves the
-previous version intact.
+without it.  Keyed merges write the partitions they touch as a new version
+folder ``<table>/v=<n>/p=<partition>``; readers take each partition from its
+newest committed version, so a failed merge leaves the previous state intact
+and a merge costs the partitions it touches, not the whole table.
 """
 
 from __future__ import annotations
@@ -71,49 +72,81 @@ def append_newer(new: DataFrame, target: str, col: str, load: str) -> DataFrame:
     return read_loads(spark, target)
 
 
-def _latest_version(spark: SparkSession, target: str) -> int | None:
+PART_COL = "p"
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _complete_versions(spark: SparkSession, target: str) -> list[int]:
+    """Version numbers of ``target`` whose write committed (a ``_SUCCESS`` marker), ascending."""
     if not path_exists(spark, target):
-        return None
+        return []
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(target)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     versions = []
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
-        if name.startswith(f"{VERSION_COL}=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-        ):
+        if name.startswith(f"{VERSION_COL}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             versions.append(int(name.split("=", 1)[1]))
-    return max(versions) if versions else None
+    return sorted(versions)
+
+
+def _partition_paths(spark: SparkSession, target: str) -> dict[str | None, str]:
+    """Folder of the newest committed version of every partition (one entry per partition value)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    paths: dict[str | None, str] = {}
+    for v in _complete_versions(spark, target):
+        vpath = jvm.org.apache.hadoop.fs.Path(f"{target}/{VERSION_COL}={v}")
+        for st in vpath.getFileSystem(conf).listStatus(vpath):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(f"{PART_COL}="):
+                value = name.split("=", 1)[1]
+                paths[None if value == NULL_PART else value] = st.getPath().toString()
+    return paths
+
+
+def _read_partitions(spark: SparkSession, target: str, paths: Sequence[str]) -> DataFrame:
+    df = spark.read.option("basePath", target).parquet(*paths)
+    return df.drop(VERSION_COL, PART_COL)
 
 
 def read_version(spark: SparkSession, target: str) -> DataFrame | None:
-    """The latest complete version of a merged table; None if there is none."""
-    v = _latest_version(spark, target)
-    if v is None:
+    """The merged table: every partition at its newest committed version; None if it holds nothing."""
+    paths = _partition_paths(spark, target)
+    if not paths:
         return None
-    return spark.read.parquet(f"{target}/{VERSION_COL}={v}")
+    return _read_partitions(spark, target, list(paths.values()))
 
 
 def merge_by_key(
-    updates: DataFrame, target: str, key: Sequence[str], order: Sequence[Column]
+    updates: DataFrame, target: str, key: Sequence[str], order: Sequence[Column], partition: Column
 ) -> DataFrame:
     """Upsert ``updates`` into ``target`` by ``key``: a stored key takes the new values.
 
     ``updates`` may hold several rows per key (several polls at once); the
-    first under ``order`` wins, which must rank later fetches first.  The
-    merged table is written as a new version; returns it read back.
+    first under ``order`` wins, which must rank later fetches first.
+    ``partition`` must be a function of the key (for quotes, the day of the
+    snapshot), so a key always lives in one partition.  Copy on write per
+    partition: the merge reads only the partitions its updates touch and
+    writes their merged rows as a new version; untouched partitions keep
+    their files.  A version counts once its write committed, so a failed
+    merge leaves the previous state readable and can simply be rerun.  The
+    touched partition values are collected to the driver: one per day of
+    the update.  Returns the merged table read back.
     """
     spark = updates.sparkSession
-    current = _latest_version(spark, target)
-    fresh = keep_first(updates, key, order)
-    if current is None:
-        merged = fresh
-        nxt = 1
-    else:
-        old = spark.read.parquet(f"{target}/{VERSION_COL}={current}")
-        kept = old.join(fresh.select(*key), list(key), "left_anti")
+    fresh = keep_first(updates, key, order).withColumn(PART_COL, partition.cast("string"))
+    touched_values = [r[0] for r in fresh.select(PART_COL).distinct().collect()]
+    paths = _partition_paths(spark, target)
+    touched = [paths[v] for v in touched_values if v in paths]
+    if touched:
+        old = _read_partitions(spark, target, touched)
+        kept = old.withColumn(PART_COL, partition.cast("string")).join(fresh.select(*key), list(key), "left_anti")
         merged = kept.unionByName(fresh)
-        nxt = current + 1
-    merged.write.mode("overwrite").parquet(f"{target}/{VERSION_COL}={nxt}")
-    return spark.read.parquet(f"{target}/{VERSION_COL}={nxt}")
+    else:
+        merged = fresh
+    nxt = max(_complete_versions(spark, target), default=0) + 1
+    merged.write.mode("overwrite").partitionBy(PART_COL).parquet(f"{target}/{VERSION_COL}={nxt}")
+    result = read_version(spark, target)
+    return result if result is not None else spark.createDataFrame([], fresh.drop(PART_COL).schema)
