@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockyard.operators.dedup import keep_first
 from stockyard.session import path_exists
@@ -55,20 +56,59 @@ def read_loads(spark: SparkSession, target: str, exclude: str | None = None) ->
     return df.drop(LOAD_COL)
 
 
+def _load_ids(spark: SparkSession, target: str) -> list[str]:
+    """Ids of the load folders of ``target`` (one per load)."""
+    if not path_exists(spark, target):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{LOAD_COL}="
+    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(hpath) if st.getPath().getName().startswith(prefix)]
+
+
+def _high_water_mark(spark: SparkSession, target: str, col: str, exclude: str):
+    """Greatest ``col`` stored in ``target`` outside load ``exclude``; None if nothing is stored.
+
+    Every append also records its mark in ``<target>_marks`` (one row per
+    load), so the mark is read from that small table.  Only a load without a
+    recorded mark (its run stopped between the data and the mark) is scanned.
+    """
+    loads = [x for x in _load_ids(spark, target) if x != exclude]
+    if not loads:
+        return None
+    marks = read_loads(spark, f"{target}_marks", exclude=exclude)
+    recorded = {r.of_load: r.mark for r in marks.collect()} if marks is not None else {}
+    values = [v for k, v in recorded.items() if k in loads and v is not None]
+    unmarked = [x for x in loads if x not in recorded]
+    if unmarked:
+        paths = [f"{target}/{LOAD_COL}={x}" for x in unmarked]
+        scanned = spark.read.option("basePath", target).parquet(*paths).agg(F.max(col)).first()[0]
+        if scanned is not None:
+            values.append(scanned)
+    return max(values) if values else None
+
+
 def append_newer(new: DataFrame, target: str, col: str, load: str) -> DataFrame:
     """Append the rows of ``new`` whose ``col`` is strictly greater than the target's maximum.
 
     An absent or empty target counts as a first run and takes every row, so
     late rows and rows equal to the stored maximum never enter later, and a
-    replay of the same input adds nothing.  Returns the target read back.
+    replay of the same input adds nothing.  The maximum comes from the
+    per-load marks, not from a scan of the history.  Returns the target
+    read back.
     """
     spark = new.sparkSession
-    existing = read_loads(spark, target, exclude=load)
-    mark = None
-    if existing is not None:
-        mark = existing.agg(F.max(col)).first()[0]
+    mark = _high_water_mark(spark, target, col, load)
     take = new if mark is None else new.where(F.col(col) > F.lit(mark))
     append_load(take, target, load)
+    written = spark.read.parquet(f"{target}/{LOAD_COL}={load}")
+    loaded_max = written.agg(F.max(col).alias("mark")).first()[0]
+    new_mark = loaded_max if mark is None or (loaded_max is not None and loaded_max > mark) else mark
+    mark_row = spark.createDataFrame([(load, new_mark)], T.StructType([
+        T.StructField("of_load", T.StringType()), T.StructField("mark", written.schema[col].dataType)
+    ]))
+    append_load(mark_row, f"{target}_marks", load)
     return read_loads(spark, target)
 
 

@@ -105,3 +105,29 @@ def test_merge_rewrites_only_the_days_it_touches(spark, sf_small, tmp_path):
     poll_days = {f"p={r[0]}" for r in typed_with_fetch(last_poll, ts).select(day.cast("string")).distinct().collect()}
     assert second_days == poll_days
     assert sorted(tuple(r) for r in read_version(spark, target).collect()) == first
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_history_after_first_run_and_replay_holds_the_backfill_once(spark, request, which):
+    from stockyard.jobs import models
+
+    sf = request.getfixturevalue(which)
+    backfill = models.clean_quotes_backfill(spark, sf).drop("loaded_at")
+    cols = backfill.columns
+    want = sorted((tuple(r) for r in backfill.collect()), key=repr)
+    for job in (models.stock_history, models.share_history):
+        got = job(spark, sf).select(*cols)
+        assert sorted((tuple(r) for r in got.collect()), key=repr) == want, job.__name__
+
+
+def test_append_after_a_stopped_mark_write_still_uses_the_data(spark, tmp_path):
+    from stockyard.sinks.tables import append_load, append_newer
+
+    rows = spark.createDataFrame([(1, "a"), (5, "b")], "n int, s string")
+    target = str(tmp_path / "hist")
+    # A load whose run stopped before it recorded its mark.
+    append_load(rows, target, "L000000001")
+    out = append_newer(spark.createDataFrame([(4, "c"), (6, "d")], "n int, s string"), target, "n", "L000000002")
+    assert sorted(r.n for r in out.collect()) == [1, 5, 6]
+    again = append_newer(spark.createDataFrame([(6, "d"), (7, "e")], "n int, s string"), target, "n", "L000000003")
+    assert sorted(r.n for r in again.collect()) == [1, 5, 6, 7]
