@@ -37,9 +37,12 @@ def rounded_quotient(num: Column | str, den: Column | str, scale: int) -> Column
     a = F.abs(_col(num)) * unit
     q = F.floor(a / d)
     r = a - q * d
-    q = F.when(r < 0, q - 1).when(r >= d, q + 1).otherwise(q)
+    # Differences are compared with zero: comparing two wide decimals of
+    # different scales directly can give a wrong answer once their common
+    # type needs more than 38 digits.
+    q = F.when(r < 0, q - 1).when(r - d >= 0, q + 1).otherwise(q)
     r = a - q * d
-    whole = q + F.when(r * 2 >= d, F.lit(1)).otherwise(F.lit(0))
+    whole = q + F.when(r * 2 - d >= 0, F.lit(1)).otherwise(F.lit(0))
     signed = F.when(_col(num) < 0, -whole).otherwise(whole)
     return (signed.cast(T.DecimalType(38, 0)) / unit).cast(T.DecimalType(38, scale))
 
