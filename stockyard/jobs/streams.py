@@ -66,8 +66,6 @@ def merge_stock_history(spark: SparkSession, landing: str) -> DataFrame:
     target = run.path("stock_history_merged")
     key = ["stock_date_key"]
     order = [F.col("fetched_at").desc_nulls_last()]
-    # The snapshot day is a function of the key's as_of_date, so a key stays in its day.
-    day = F.to_date(F.col("as_of_date"))
-    merge_by_key(typed_with_fetch(latest_fetch_per_key(raw), run.ts), target, key, order, day)
+    merge_by_key(typed_with_fetch(latest_fetch_per_key(raw), run.ts), target, key, order)
     last_poll = raw.where(F.col("fetched_at") == raw.select(F.max("fetched_at")).scalar())
-    return merge_by_key(typed_with_fetch(latest_fetch_per_key(last_poll), run.ts), target, key, order, day)
+    return merge_by_key(typed_with_fetch(latest_fetch_per_key(last_poll), run.ts), target, key, order)

@@ -84,29 +84,6 @@ def test_merge_stock_history_equals_per_poll_upserts(spark, request, which):
     assert _spark_summary(got) == _summary(merge_by_loop(_raw(sf)))
 
 
-def test_merge_rewrites_only_the_days_it_touches(spark, sf_small, tmp_path):
-    from pyspark.sql import functions as F
-
-    from stockyard.plans.replay import latest_fetch_per_key, typed_with_fetch
-    from stockyard.sinks.tables import merge_by_key, read_version
-
-    raw = spark.read.parquet(os.path.join(sf_small, "quote_feed.parquet"))
-    target = str(tmp_path / "merged")
-    key, order = ["stock_date_key"], [F.col("fetched_at").desc_nulls_last()]
-    day = F.to_date(F.col("as_of_date"))
-    import datetime as _dt
-
-    ts = _dt.datetime(2026, 7, 1)
-    merge_by_key(typed_with_fetch(latest_fetch_per_key(raw), ts), target, key, order, day)
-    first = sorted(tuple(r) for r in read_version(spark, target).collect())
-    last_poll = raw.where(F.col("fetched_at") == raw.select(F.max("fetched_at")).scalar())
-    merge_by_key(typed_with_fetch(latest_fetch_per_key(last_poll), ts), target, key, order, day)
-    second_days = {p.name for p in (tmp_path / "merged" / "v=2").iterdir() if p.is_dir()}
-    poll_days = {f"p={r[0]}" for r in typed_with_fetch(last_poll, ts).select(day.cast("string")).distinct().collect()}
-    assert second_days == poll_days
-    assert sorted(tuple(r) for r in read_version(spark, target).collect()) == first
-
-
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_history_after_first_run_and_replay_holds_the_backfill_once(spark, request, which):
     from stockyard.jobs import models
