@@ -43,8 +43,14 @@ class PrefixCounter:
             raise ValueError(f"the tokenizer must mark word ends with {END}")
         merges = (tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"])
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        self.parts = {a + b: (a, b) for a, b in reversed(self.ranks)}
+        self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
         self.vocab = set(model["vocab"])
-        self.longest = max(len(t.removesuffix(END)) for t in self.vocab if not t.startswith("<|"))
+        #: The longest token that ends with each pair of characters.
+        self.longest: dict[str, int] = {}
+        for token in self.vocab:
+            plain = token.removesuffix(END)
+            self.longest[plain[-2:]] = max(len(plain), self.longest.get(plain[-2:], 1))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.apart: dict[tuple[str, str], bool] = {}
@@ -65,15 +71,48 @@ class PrefixCounter:
         plain = token.removesuffix(END)
         return [*plain[:-1], plain[-1] + token[len(plain) :]]
 
+    def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
+        """Symbols that stand at one edge of a token (0 its start, 1 its end) while it is put together,
+        each with the rank of the merge that replaces it."""
+        found, until = [], float("inf")
+        while True:
+            found.append((token, until))
+            if token not in self.parts:
+                return found[::-1]
+            until = self.ranks[self.parts[token]]
+            token = self.parts[token][side]
+
     def _follows(self, before: str, token: str) -> bool:
         """Whether ``token`` stays a token of its own after ``before`` ('' at the start of a word)."""
-        pair = (before, token)
-        if pair not in self.apart:
-            if len(self.apart) > REMEMBERED:
-                self.apart.clear()
-            start = self._symbols(before) if before else []
-            self.apart[pair] = self._merged(start + self._symbols(token)) == [t for t in pair if t]
-        return self.apart[pair]
+        known = self.apart.get((before, token))
+        if known is not None:
+            return known
+        if len(self.apart) > 2 * REMEMBERED:
+            self.apart.clear()
+        if not before:
+            apart = self._merged(self._symbols(token)) == [token]
+        elif not self._follows("", token):
+            apart = False
+        else:
+            for key, side in ((before, 1), (token, 0)):
+                if (key, side) not in self.edges:
+                    self.edges[key, side] = self._edge(key, side)
+            left, right = self.edges[before, 1], self.edges[token, 0]
+            i = j = 0
+            apart = True
+            while apart:
+                (a, a_until), (b, b_until) = left[i], right[j]
+                across = self.ranks.get((a, b), float("inf"))
+                if across < a_until and across <= b_until and across < float("inf"):
+                    apart = False
+                elif a_until == b_until == float("inf"):
+                    break
+                elif a_until <= b_until:
+                    i += 1
+                else:
+                    j += 1
+        self.apart[before, token] = apart
+        return apart
 
     def _word(self, word: str) -> list[int]:
         """Tokens of each prefix of a word given in the tokenizer's byte symbols, each taken as a whole word."""
@@ -83,7 +122,7 @@ class PrefixCounter:
         rows = [(0, "", 0)] + [self.prefixes[word[:i]] for i in range(1, known + 1)]
         for i in range(known + 1, len(word) + 1):
             count, last, whole = 0, "", 0
-            for size in range(min(i, self.longest), 0, -1):
+            for size in range(min(i, self.longest.get(word[max(i - 2, 0) : i], 1)), 0, -1):
                 token, (tokens, before, _) = word[i - size : i], rows[i - size]
                 if not last and token in self.vocab and self._follows(before, token):
                     count, last = tokens + 1, token
