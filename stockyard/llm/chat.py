@@ -211,6 +211,8 @@ def _joined(ends: list) -> tuple[dict[int, np.ndarray], dict[tuple[int, str], np
     ``ends`` has two rows for each task, so its size follows the number of tasks, not of rows.
     """
     tasks = [(ends[i], ends[i + 1]) for i in range(0, len(ends), 2)]
+    if not tasks:
+        return {}, {}
     before: dict[int, np.ndarray] = {}
     after: dict[tuple[int, str], np.ndarray] = {}
     state = None

@@ -132,7 +132,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
         return None
     texts = [_words(t) for t in rows["text"]]
     # Each half is read with inputs learned from the other, as unseen texts will be.
-    half = np.arange(len(texts)) % 2
+    half = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % 2
     words = {(h, kind): Counter() for h in (0, 1) for kind in (False, True)}
     for own, h, kind in zip(texts, half, toxic, strict=True):
         words[int(h), bool(kind)].update(set(own))
