@@ -43,16 +43,23 @@ LAYERS = {
 
 
 class Run:
-    """One job run over a landing folder of raw tables."""
+    """One job run over a landing folder of raw tables.
 
-    def __init__(self, spark: SparkSession, landing: str):
+    Tables go to ``warehouse`` and stay there for later runs; without one, the
+    run gets a fresh folder.  ``given`` replaces landed tables by name.
+    """
+
+    def __init__(
+        self, spark: SparkSession, landing: str, warehouse: str | None = None, given: dict[str, DataFrame] | None = None
+    ):
         self.spark = spark
         self.landing = landing
         self.ts = run_timestamp()
-        self.folder = fresh_dir(spark, "run")
+        self.folder = warehouse or fresh_dir(spark, "run")
+        self.given = given or {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.landing, name)
+        return self.given[name] if name in self.given else read_table(self.spark, self.landing, name)
 
     def path(self, name: str) -> str:
         layer = LAYERS.get(name, "side")

@@ -1,7 +1,8 @@
-"""The nightly build: every model in dependency order on empty targets, checks and export.
+"""The nightly build: every model in dependency order, checks and export.
 
-It is a single daily run, so the histories take the live rows and the
-historical reports read those histories.
+The histories take the live rows that are newer than those they hold, and the
+historical reports read those histories.  Builds into one lasting warehouse
+add a day each; without one, a build starts from empty tables.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from stockyard.plans import brokers, companies, daily_reports, dimensions, histo
 from stockyard.plans.history import with_calendar
 from stockyard.plans.quality_checks import quality_checks
 from stockyard.schemas import SENTIMENT_COLUMNS
+from stockyard.session import fresh_dir
 from stockyard.sinks.exports import export_by_day
-from stockyard.sinks.tables import append_newer, load_id
+from stockyard.sinks.tables import append_newer, next_load
+from stockyard.sources.tables import read_table
 
 MODEL_ORDER = [
     "stage_companies",
@@ -55,20 +58,20 @@ def build_all(run: Run) -> dict[str, DataFrame]:
         built[name] = run.write(name, df)
         return built[name]
 
+    def append(df: DataFrame, name: str, col: str) -> DataFrame:
+        return append_newer(df, run.path(name), col, next_load(spark, run.path(name)))
+
     stg_co = put("stage_companies", companies.stage_companies(run.table("company_feed")))
     comp = put("clean_companies", companies.clean_companies(stg_co, ts))
     stg_q = put("stage_quotes", quotes.stage_quotes(run.table("quote_feed"), ts))
     live = put("clean_quotes", quotes.clean_quotes(stg_q, ts))
-    built["share_history"] = append_newer(with_calendar(live), run.path("share_history"), "as_of_date", load_id(1))
-    history = built["stock_history"] = append_newer(live, run.path("stock_history"), "as_of_date", load_id(1))
+    built["share_history"] = append(with_calendar(live), "share_history", "as_of_date")
+    history = built["stock_history"] = append(live, "stock_history", "as_of_date")
     stg_h = put("stage_holdings", brokers.stage_holdings(run.table("broker_holdings")))
     pos = put("broker_positions", brokers.broker_positions(stg_h))
     sent = put("broker_sentiment", brokers.broker_sentiment(pos))
-    built["broker_sentiment_history"] = append_newer(
-        sent.select(*SENTIMENT_COLUMNS, F.lit(ts).cast("timestamp").alias("loaded_at")),
-        run.path("broker_sentiment_history"),
-        "scraped_date",
-        load_id(1),
+    built["broker_sentiment_history"] = append(
+        sent.select(*SENTIMENT_COLUMNS, F.lit(ts).cast("timestamp").alias("loaded_at")), "broker_sentiment_history", "scraped_date"
     )
     put("dim_company", dimensions.dim_company(live))
     put("dim_date", dimensions.dim_date(spark))
@@ -88,12 +91,30 @@ def build_all(run: Run) -> dict[str, DataFrame]:
     return built
 
 
-def nightly_build(spark: SparkSession, landing: str) -> DataFrame:
-    """Build all twenty-five models, run the quality checks, export live quotes by day; rows per model."""
-    run = Run(spark, landing)
+def build_and_count(run: Run) -> list[tuple[str, int]]:
+    """Build all models, run the quality checks and export live quotes by day; rows per stored model."""
     built = build_all(run)
     checks = quality_checks(built["clean_companies"], built["clean_quotes"], built["share_history"])
     run.report("nightly_build", run.write("quality_checks", checks))
     export_by_day(built["clean_quotes"], run.path("live_share_export"))
-    counts = [(name, built[name].count()) for name in MODEL_ORDER]
-    return spark.createDataFrame(counts, "model string, rows bigint")
+    return [(name, built[name].count()) for name in MODEL_ORDER]
+
+
+def nightly_build(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
+    """One build of all twenty-five models; rows per model."""
+    return spark.createDataFrame(build_and_count(Run(spark, landing, warehouse)), "model string, rows bigint")
+
+
+def successive_nightly_builds(spark: SparkSession, landing: str) -> DataFrame:
+    """Two builds into one warehouse: up to the day before the latest quotes, then with all rows."""
+    quotes_log, holdings = (read_table(spark, landing, name) for name in ("quote_feed", "broker_holdings"))
+    latest = quotes_log.select(F.max(quotes.quote_date())).scalar()
+    scraped = F.to_date(F.col("scraped_at").try_cast("timestamp_ntz"))
+    day_before = {"quote_feed": quotes_log.where(quotes.quote_date() < latest), "broker_holdings": holdings.where(scraped < latest)}
+    warehouse = fresh_dir(spark, "warehouse")
+    counts = [
+        (number, *count)
+        for number, given in enumerate((day_before, {}), start=1)
+        for count in build_and_count(Run(spark, landing, warehouse, given))
+    ]
+    return spark.createDataFrame(counts, "run int, model string, rows bigint")

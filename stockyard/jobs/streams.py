@@ -1,8 +1,8 @@
 """Jobs for continuously maintained tables: streams over the landed logs, replays and merges.
 
 The stream jobs read the landed log with Structured Streaming, process what is
-available (``availableNow``) and return the maintained table; run again on the
-same checkpoint they pick up only files landed since.
+available (``availableNow``) and return the maintained table.  Run again with the
+same ``warehouse`` folder, they pick up only files landed since.
 """
 
 from __future__ import annotations
@@ -14,39 +14,39 @@ from stockyard.jobs.context import Run
 from stockyard.plans.replay import daily_build_replay as replay_plan
 from stockyard.plans.replay import latest_fetch_per_key, typed_with_fetch
 from stockyard.sinks.tables import merge_by_key
+from stockyard.streaming.open_group import read_history
 from stockyard.streaming.latest_quotes import read_board, start_board_stream
 from stockyard.streaming.quote_history import read_quote_history, start_quote_history_stream
 from stockyard.streaming.sentiment_history import start_sentiment_stream
-from stockyard.sinks.tables import read_loads
 
 
 def _log_path(landing: str, name: str) -> str:
     return f"{landing.rstrip('/')}/{name}.parquet"
 
 
-def stream_quote_history(spark: SparkSession, landing: str) -> DataFrame:
+def stream_quote_history(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Stock history maintained from the raw quote log read as a stream."""
-    run = Run(spark, landing)
+    run = Run(spark, landing, warehouse)
     target = run.path("stock_history_stream")
     q = start_quote_history_stream(spark, _log_path(landing, "quote_feed"), target, run.path("quote_stream_checkpoint"))
     q.awaitTermination()
     return read_quote_history(spark, target)
 
 
-def stream_broker_sentiment_history(spark: SparkSession, landing: str) -> DataFrame:
+def stream_broker_sentiment_history(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Broker sentiment history maintained from raw holdings read as a stream."""
-    run = Run(spark, landing)
+    run = Run(spark, landing, warehouse)
     target = run.path("sentiment_history_stream")
     q = start_sentiment_stream(
         spark, _log_path(landing, "broker_holdings"), target, run.path("sentiment_stream_checkpoint")
     )
     q.awaitTermination()
-    return read_loads(spark, target)
+    return read_history(spark, target)
 
 
-def stream_latest_quotes(spark: SparkSession, landing: str) -> DataFrame:
+def stream_latest_quotes(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Board of each symbol's most recent snapshot, maintained from the quote log as a stream."""
-    run = Run(spark, landing)
+    run = Run(spark, landing, warehouse)
     board = run.path("latest_quote_board")
     q = start_board_stream(spark, _log_path(landing, "quote_feed"), board, run.path("board_stream_checkpoint"))
     q.awaitTermination()

@@ -100,12 +100,14 @@ def sentiment_forward_returns(sentiment: DataFrame, snapshots: DataFrame) -> Dat
         "sentiment_status",
     )
     w = Window.partitionBy("symbol").orderBy("__d", "__kind")
+    # Read backwards, the first close after a signal is the last one before it: a running value.
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("__d"), F.desc("__kind"))
     both = quotes.unionByName(signals)
     marked = both.select(
         "__kind",
         "sentiment_status",
         F.last("__close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__c0"),
-        F.first("__close", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("__c1"),
+        F.last("__close", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("__c1"),
     ).where(F.col("__kind") == 1)
     fwd = pct_change(F.col("__c1.c"), F.col("__c0.c"))
     rows = marked.select("sentiment_status", fwd.alias("__fwd"))

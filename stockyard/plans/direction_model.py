@@ -79,13 +79,15 @@ def labelled_examples(positions: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     both = closes.select("*", *[F.lit(None).cast("double").alias(c) for c in FEATURES[:3]]).unionByName(signals)
     ow = Window.partitionBy("symbol").orderBy("__d", "__kind")
+    # Read backwards, the first close after a signal is the last one before it: a running value.
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("__d"), F.desc("__kind"))
     marked = both.select(
         "symbol",
         "__d",
         "__kind",
         *FEATURES[:3],
         F.last("__q", ignorenulls=True).over(ow.rowsBetween(Window.unboundedPreceding, 0)).alias("__q0"),
-        F.first("__q", ignorenulls=True).over(ow.rowsBetween(1, Window.unboundedFollowing)).alias("__q1"),
+        F.last("__q", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("__q1"),
     ).where(F.col("__kind") == 1)
     return marked.select(
         "symbol",

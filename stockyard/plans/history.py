@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockyard.functions.dates import iso_week, weekday_label
 from stockyard.schemas import TYPED_QUOTE_COLUMNS
@@ -20,8 +17,3 @@ def with_calendar(typed: DataFrame) -> DataFrame:
         weekday_label("as_of_date").alias("no_of_days"),
         "loaded_at",
     )
-
-
-def restamp(df: DataFrame, run_ts: _dt.datetime) -> DataFrame:
-    """Replace ``loaded_at`` with the appending run's timestamp, keeping column order."""
-    return df.withColumn("loaded_at", F.lit(run_ts).cast("timestamp"))

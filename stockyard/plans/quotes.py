@@ -20,8 +20,8 @@ QUOTE_TIE_COLUMNS = [c for c in QUOTE_TEXT_COLUMNS if c not in QUOTE_KEY]
 
 
 def quote_date(col: str = "as_of_date") -> F.Column:
-    """Date part of the snapshot text read as a timestamp; unreadable text fails."""
-    return strict_cast(blank_as_null(F.col(col)), T.TimestampNTZType(), col).cast("date")
+    """Date part of the snapshot text read as a timestamp; blank or unreadable text fails."""
+    return strict_cast(F.col(col), T.TimestampNTZType(), col).cast("date")
 
 
 def stage_quotes(raw: DataFrame, run_ts: _dt.datetime, latest_only: bool = True) -> DataFrame:

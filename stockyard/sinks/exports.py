@@ -59,7 +59,7 @@ def write_dated_csv(df: DataFrame, root: str, date_col: str = "run_date") -> Non
     the date itself is the folder name, not a CSV column.  Rebalancing on the
     date keeps a small date in one headed file and splits a large one into
     several headed part files of the same folder.  Quotes inside a field are
-    doubled, as standard CSV readers expect.
+    doubled, as standard CSV readers expect, and blanks around it are kept.
     """
     (
         df.hint("rebalance", date_col)
@@ -67,6 +67,8 @@ def write_dated_csv(df: DataFrame, root: str, date_col: str = "run_date") -> Non
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .partitionBy(date_col)
         .csv(root)
     )

@@ -11,10 +11,10 @@ previous version intact.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stockyard.operators.dedup import keep_first
 from stockyard.session import path_exists
@@ -66,26 +66,25 @@ def _load_ids(spark: SparkSession, target: str) -> list[str]:
     return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(hpath) if st.getPath().getName().startswith(prefix)]
 
 
-def _high_water_mark(spark: SparkSession, target: str, col: str, exclude: str):
-    """Greatest ``col`` stored in ``target`` outside load ``exclude``; None if nothing is stored.
+def _stored_marks(spark: SparkSession, target: str, col: str, exclude: str) -> DataFrame | None:
+    """Greatest ``col`` of the loads of ``target`` other than ``exclude``, as rows ``mark``; None if there are none.
 
-    Every append also records its mark in ``<target>_marks`` (one row per
-    load), so the mark is read from that small table.  Only a load without a
-    recorded mark (its run stopped between the data and the mark) is scanned.
+    Every append records its mark in ``<target>_marks`` under its own load id.
+    Only a load without one (its run stopped between the data and the mark) is scanned.
     """
     loads = [x for x in _load_ids(spark, target) if x != exclude]
-    if not loads:
-        return None
-    marks = read_loads(spark, f"{target}_marks", exclude=exclude)
-    recorded = {r.of_load: r.mark for r in marks.collect()} if marks is not None else {}
-    values = [v for k, v in recorded.items() if k in loads and v is not None]
-    unmarked = [x for x in loads if x not in recorded]
-    if unmarked:
-        paths = [f"{target}/{LOAD_COL}={x}" for x in unmarked]
-        scanned = spark.read.option("basePath", target).parquet(*paths).agg(F.max(col)).first()[0]
-        if scanned is not None:
-            values.append(scanned)
-    return max(values) if values else None
+    recorded = set(_load_ids(spark, f"{target}_marks"))
+    parts = []
+    if any(x in recorded for x in loads):
+        parts.append(read_loads(spark, f"{target}_marks", exclude=exclude).select("mark"))
+    if unmarked := [f"{target}/{LOAD_COL}={x}" for x in loads if x not in recorded]:
+        parts.append(spark.read.option("basePath", target).parquet(*unmarked).agg(F.max(col).alias("mark")))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def next_load(spark: SparkSession, target: str) -> str:
+    """Id of the load after the last one of ``target``."""
+    return load_id(max((int(x[1:]) for x in _load_ids(spark, target)), default=0) + 1)
 
 
 def append_newer(new: DataFrame, target: str, col: str, load: str) -> DataFrame:
@@ -94,20 +93,18 @@ def append_newer(new: DataFrame, target: str, col: str, load: str) -> DataFrame:
     An absent or empty target counts as a first run and takes every row, so
     late rows and rows equal to the stored maximum never enter later, and a
     replay of the same input adds nothing.  The maximum comes from the
-    per-load marks, not from a scan of the history.  Returns the target
-    read back.
+    per-load marks, not from a scan of the history, and never leaves Spark, so
+    no time zone can shift it.  Returns the target read back.
     """
     spark = new.sparkSession
-    mark = _high_water_mark(spark, target, col, load)
-    take = new if mark is None else new.where(F.col(col) > F.lit(mark))
+    marks = _stored_marks(spark, target, col, load)
+    take = new
+    if marks is not None:
+        mark = marks.select(F.max("mark")).scalar()
+        take = new.where(mark.isNull() | (F.col(col) > mark))
     append_load(take, target, load)
-    written = spark.read.parquet(f"{target}/{LOAD_COL}={load}")
-    loaded_max = written.agg(F.max(col).alias("mark")).first()[0]
-    new_mark = loaded_max if mark is None or (loaded_max is not None and loaded_max > mark) else mark
-    mark_row = spark.createDataFrame([(load, new_mark)], T.StructType([
-        T.StructField("of_load", T.StringType()), T.StructField("mark", written.schema[col].dataType)
-    ]))
-    append_load(mark_row, f"{target}_marks", load)
+    written = spark.read.parquet(f"{target}/{LOAD_COL}={load}").agg(F.max(col).alias("mark"))
+    append_load(written, f"{target}_marks", load)
     return read_loads(spark, target)
 
 

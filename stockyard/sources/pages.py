@@ -68,14 +68,9 @@ def table_columns(html: Column) -> Column:
             F.transform(F.regexp_extract_all(r, F.lit(CELL), 1), clean_text).alias("cells"),
         ),
     )
-    return F.filter(
-        parsed,
-        lambda x, i: ~F.exists(
-            F.slice(parsed, i + 2, F.greatest(F.size(parsed) - i - 1, F.lit(1))),
-            lambda y: y["h"] == x["h"],
-        )
-        | (i + 1 == F.size(parsed)),
-    )
+    none = F.array().cast("array<struct<h:string,cells:array<string>>>")
+    # One pass: each row takes the place of an earlier one with the same header.
+    return F.aggregate(parsed, none, lambda kept, x: F.concat(F.filter(kept, lambda y: ~y["h"].eqNullSafe(x["h"])), F.array(x)))
 
 
 def uneven(columns: Column) -> Column:

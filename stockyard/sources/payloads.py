@@ -54,6 +54,14 @@ def latest_company_fetch(payloads: DataFrame) -> DataFrame:
     return latest_slice(payloads, "fetched_at")
 
 
+def _number_text(element: Column, path: str) -> Column:
+    """A field as text; a JSON number written with an exponent becomes plain decimal text of equal value."""
+    text = _field(element, path, "string")
+    plain = F.rtrim(F.rtrim(_field(element, path, "decimal(38,10)").cast("string"), F.lit("0")), F.lit("."))
+    is_double = F.schema_of_variant(_field(element, path, "variant")) == "DOUBLE"
+    return F.when(text.contains("E") & is_double, plain).otherwise(text)
+
+
 def parse_quotes(payloads: DataFrame, body: str = "body") -> DataFrame:
     """One raw text quote row per element of ``result.stocks``, with the payload's ``fetched_at``.
 
@@ -62,5 +70,5 @@ def parse_quotes(payloads: DataFrame, body: str = "body") -> DataFrame:
     arr, valid = _elements(body, "$.result.stocks")
     elements = payloads.where(valid).select("payload_id", "fetched_at", F.explode(arr).alias("__e"))
     e = F.col("__e")
-    cols = [_field(e, QUOTE_JSON_FIELDS[c], "string").alias(c) for c in RAW_QUOTE_COLUMNS]
+    cols = [_number_text(e, QUOTE_JSON_FIELDS[c]).alias(c) for c in RAW_QUOTE_COLUMNS]
     return elements.select("payload_id", *cols, F.col("fetched_at").cast("timestamp_ntz"))

@@ -1,17 +1,18 @@
 """Stock history kept up to date from the raw quote log read as a file stream.
 
 Each micro-batch is applied in ``foreachBatch``.  Every poll (one
-``fetched_at``) in it is taken as a whole: a row is appended when its
-``as_of_date`` is strictly later than every ``as_of_date`` of earlier polls,
-so late re-fetches and corrections never enter.  The log is assumed to land
-in fetch order.
+``fetched_at``) is taken as a whole, however many batches it arrives in: a row
+is appended when its ``as_of_date`` is strictly later than every
+``as_of_date`` of earlier polls, so late re-fetches and corrections never
+enter.  The log is assumed to land in fetch order; ``open_group`` keeps the
+latest poll apart until the next one begins.
 
 Exactly-once without a transactional sink: batch ``e`` writes its rows to
-``<target>/load=<e>`` and the greatest ``as_of_date`` it saw to
-``<target>_marks/load=<e>``, both with overwrite.  A batch that is re-run
+``<target>/load=<e>`` and the greatest ``as_of_date`` of the polls it completed
+to ``<target>_marks/load=<e>``, both with overwrite.  A batch that is re-run
 after a failure or restart gets the same id from the checkpoint and the same
-files, so it rewrites the same folders; the mark of a batch only reads
-folders of earlier batches.
+files, so it rewrites the same folders; it only reads folders of earlier
+batches.
 """
 
 from __future__ import annotations
@@ -28,22 +29,16 @@ from stockyard.operators.dedup import keep_first, nulls_last_order
 from stockyard.plans.quotes import QUOTE_KEY, QUOTE_TIE_COLUMNS, type_quotes
 from stockyard.schemas import QUOTE_TEXT_COLUMNS, RAW_QUOTE
 from stockyard.session import path_exists, stream_source
-from stockyard.sinks.tables import LOAD_COL, append_load, load_id, read_loads
+from stockyard.sinks.tables import LOAD_COL, append_load, load_id
+from stockyard.streaming.open_group import keep_open, read_history, with_open_rows
 
 
 def snapshot_time() -> F.Column:
     return strict_cast(blank_as_null("as_of_date"), T.TimestampNTZType(), "as_of_date")
 
 
-def _prior_mark(spark: SparkSession, marks: str, epoch: int):
-    if not path_exists(spark, marks):
-        return None
-    done = spark.read.option("basePath", marks).parquet(marks).where(F.col(LOAD_COL) < F.lit(load_id(epoch)))
-    return done.agg(F.max("mark")).first()[0]
-
-
-def newer_than_earlier_polls(batch: DataFrame, prior_mark) -> tuple[DataFrame, DataFrame]:
-    """(rows later than every earlier poll's snapshots, the batch's new mark).
+def newer_than_earlier_polls(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
+    """Rows later than every earlier poll's snapshots, given the marks of completed polls.
 
     Polls inside the batch are ordered by ``fetched_at``; a running maximum
     over one row per poll gives each poll its threshold.
@@ -53,36 +48,37 @@ def newer_than_earlier_polls(batch: DataFrame, prior_mark) -> tuple[DataFrame, D
     earlier = F.max("__poll_max").over(
         Window.orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
     )
-    thresholds = per_poll.withColumn("__before", earlier)
-    if prior_mark is not None:
-        thresholds = thresholds.withColumn(
-            "__before", F.greatest(F.col("__before"), F.lit(prior_mark).cast(T.TimestampNTZType()))
-        )
+    if marks is not None:
+        earlier = F.greatest(earlier, marks.select(F.max("mark")).scalar())
     # One row per poll of the micro-batch: broadcast, so the batch is not
     # shuffled on fetched_at, which every row of a poll shares.
-    taken = rows.join(F.broadcast(thresholds.select("fetched_at", "__before")), "fetched_at").where(
-        F.col("__before").isNull() | (F.col("__ts") > F.col("__before"))
-    )
-    mark = per_poll.agg(F.max("__poll_max").alias("mark"))
-    if prior_mark is not None:
-        mark = mark.select(F.greatest(F.col("mark"), F.lit(prior_mark).cast(T.TimestampNTZType())).alias("mark"))
-    return taken.drop("__ts", "__before"), mark
+    thresholds = F.broadcast(per_poll.select("fetched_at", earlier.alias("__before")))
+    taken = rows.join(thresholds, "fetched_at").where(F.col("__before").isNull() | (F.col("__ts") > F.col("__before")))
+    return taken.drop("__ts", "__before")
 
 
 def apply_quote_batch(batch: DataFrame, epoch: int, target: str, run_ts: _dt.datetime | None = None) -> None:
-    """Append one micro-batch of raw quote rows to the history at ``target``."""
+    """Add one micro-batch of raw quote rows to the history at ``target``."""
     spark = batch.sparkSession
-    marks = f"{target}_marks"
-    prior = _prior_mark(spark, marks, epoch)
-    batch = batch.persist()
+    marks_path = f"{target}_marks"
+    marks = None
+    if path_exists(spark, marks_path):
+        marks = spark.read.option("basePath", marks_path).parquet(marks_path).where(F.col(LOAD_COL) < F.lit(load_id(epoch)))
+    stamp = run_ts or _dt.datetime.now().replace(microsecond=0)
+    rows = with_open_rows(batch, target, epoch).persist()
     try:
-        taken, mark = newer_than_earlier_polls(batch, prior)
-        per_poll = keep_first(taken, ["fetched_at", *QUOTE_KEY], nulls_last_order(QUOTE_TIE_COLUMNS))
-        stamp = run_ts or _dt.datetime.now().replace(microsecond=0)
-        append_load(type_quotes(per_poll.select(*QUOTE_TEXT_COLUMNS), stamp), target, load_id(epoch))
-        append_load(mark, marks, load_id(epoch))
+        complete = F.col("fetched_at") < rows.select(F.max("fetched_at")).scalar()
+        taken = newer_than_earlier_polls(rows, marks)
+
+        def typed(part: DataFrame) -> DataFrame:
+            kept = keep_first(part, ["fetched_at", *QUOTE_KEY], nulls_last_order(QUOTE_TIE_COLUMNS))
+            return type_quotes(kept.select(*QUOTE_TEXT_COLUMNS), stamp)
+
+        append_load(typed(taken.where(complete)), target, load_id(epoch))
+        append_load(rows.where(complete).agg(F.max(snapshot_time()).alias("mark")), marks_path, load_id(epoch))
+        keep_open(rows.where(~complete), typed(taken.where(~complete)), target, epoch)
     finally:
-        batch.unpersist()
+        rows.unpersist()
 
 
 def start_quote_history_stream(
@@ -109,4 +105,4 @@ def start_quote_history_stream(
 
 
 def read_quote_history(spark: SparkSession, target: str) -> DataFrame:
-    return read_loads(spark, target)
+    return read_history(spark, target)

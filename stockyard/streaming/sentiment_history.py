@@ -1,9 +1,10 @@
 """Broker sentiment history kept up to date from raw holdings read as a file stream.
 
-Holdings land grouped by scrape date, in ascending order, one date never split
-over two batches.  Each batch computes sentiment from its own dates' rows and
-appends the dates strictly later than the latest date already stored; the
-batch id names its load folder, so a re-run batch rewrites only its own rows.
+Holdings land grouped by scrape date, in ascending order.  Sentiment is worked
+out from all rows of a date, however many batches they arrive in:
+``open_group`` keeps the latest date apart until the next one begins.  Dates
+not later than the complete ones stored are left out.  The batch id names each
+load folder, so a re-run batch rewrites only its own rows.
 """
 
 from __future__ import annotations
@@ -18,19 +19,26 @@ from stockyard.plans.brokers import broker_positions, broker_sentiment, stage_ho
 from stockyard.schemas import RAW_HOLDING, SENTIMENT_COLUMNS
 from stockyard.session import stream_source
 from stockyard.sinks.tables import append_load, load_id, read_loads
+from stockyard.streaming.open_group import keep_open, with_open_rows
 
 
 def apply_holdings_batch(batch: DataFrame, epoch: int, target: str, run_ts: _dt.datetime | None = None) -> None:
-    """Append the sentiment of one micro-batch's scrape dates that are newer than the stored ones."""
-    spark = batch.sparkSession
-    stored = read_loads(spark, target, exclude=load_id(epoch))
-    mark = stored.agg(F.max("scraped_date")).first()[0] if stored is not None else None
+    """Add one micro-batch of raw holdings to the sentiment history at ``target``."""
+    stored = read_loads(batch.sparkSession, target, exclude=load_id(epoch))
     stamp = run_ts or _dt.datetime.now().replace(microsecond=0)
-    rows = broker_sentiment(broker_positions(stage_holdings(batch), latest_only=False))
-    if mark is not None:
-        rows = rows.where(F.col("scraped_date") > F.lit(mark))
-    rows = rows.select(*SENTIMENT_COLUMNS, F.lit(stamp).cast("timestamp").alias("loaded_at"))
-    append_load(rows, target, load_id(epoch))
+    landed = with_open_rows(batch, target, epoch).persist()
+    try:
+        day = F.to_date(F.col("scraped_at").try_cast("timestamp_ntz"))
+        latest = landed.select(F.max(day)).scalar()
+        rows = broker_sentiment(broker_positions(stage_holdings(landed), latest_only=False))
+        if stored is not None:
+            mark = stored.select(F.max("scraped_date")).scalar()
+            rows = rows.where(mark.isNull() | (F.col("scraped_date") > mark))
+        rows = rows.select(*SENTIMENT_COLUMNS, F.lit(stamp).cast("timestamp").alias("loaded_at"))
+        append_load(rows.where(F.col("scraped_date") < latest), target, load_id(epoch))
+        keep_open(landed.where(day == latest), rows.where(F.col("scraped_date") == latest), target, epoch)
+    finally:
+        landed.unpersist()
 
 
 def start_sentiment_stream(

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stockyard.jobs import ingest
 from stockyard.sources import payloads
@@ -103,3 +104,10 @@ def test_company_payloads_latest_fetch(spark, sf_small):
             expected[tuple(e.get(COMPANY_JSON_FIELDS[c]) for c in ["company_id", "company_name", "stock_symbol", "sector_id", "sector_name"])] += 1
     got = Counter(tuple(r) for r in ingest.ingest_company_payloads(spark, sf_small).collect())
     assert got == expected
+
+
+def test_numbers_with_exponents_become_decimal_text(spark):
+    body = '{"result": {"stocks": [{"stockSymbol": "AAAAA", "volume": 1.5e7, "maxPrice": 2.5E-2, "minPrice": "1.5E7", "amount": 100}]}}'
+    payload = spark.createDataFrame([(1, body)], "payload_id long, body string").withColumn("fetched_at", F.lit("2026-01-04").cast("timestamp_ntz"))
+    row = payloads.parse_quotes(payload).first()
+    assert (row.volume, row.max_price, row.min_price, row.amount) == ("15000000", "0.025", "1.5E7", "100")

@@ -82,7 +82,7 @@ def test_latest_board_holds_newest_snapshot_per_symbol(spark, sf_small, tmp_path
 
 def test_sentiment_stream_restart_matches_batch_history(spark, sf_small, tmp_path):
     from stockyard.jobs import models
-    from stockyard.sinks.tables import read_loads
+    from stockyard.streaming.open_group import read_history
     from stockyard.streaming.sentiment_history import start_sentiment_stream
 
     raw = spark.read.parquet(os.path.join(sf_small, "broker_holdings.parquet"))
@@ -96,8 +96,8 @@ def test_sentiment_stream_restart_matches_batch_history(spark, sf_small, tmp_pat
         start_sentiment_stream(spark, log, target, ckpt).awaitTermination()
     start_sentiment_stream(spark, log, target, ckpt).awaitTermination()
 
-    cols = [c for c in read_loads(spark, target).columns if c != "loaded_at"]
-    streamed = sorted((tuple(r) for r in read_loads(spark, target).select(*cols).collect()), key=repr)
+    cols = [c for c in read_history(spark, target).columns if c != "loaded_at"]
+    streamed = sorted((tuple(r) for r in read_history(spark, target).select(*cols).collect()), key=repr)
     batch = sorted(
         (tuple(r) for r in models.broker_sentiment_history(spark, sf_small).select(*cols).collect()), key=repr
     )
