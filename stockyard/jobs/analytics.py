@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.jobs.context import Run
 from stockyard.jobs.models import all_positions, company_rows, latest_positions, quote_history
-from stockyard.plans import broker_analytics, brokers, indicators, market_analytics, quotes
+from stockyard.plans import broker_analytics, brokers, indicators, listings, market_analytics, quotes
 
 
 def snapshots(run: Run) -> DataFrame:
@@ -85,6 +85,28 @@ def approx_turnover_percentiles(spark: SparkSession, landing: str) -> DataFrame:
     return market_analytics.approx_turnover_percentiles(snapshots(Run(spark, landing)))
 
 
+def stock_market_beta(spark: SparkSession, landing: str) -> DataFrame:
+    """How strongly each stock's daily change follows the market's."""
+    return market_analytics.stock_market_beta(snapshots(Run(spark, landing)))
+
+
+def sector_indices(spark: SparkSession, landing: str) -> DataFrame:
+    """Daily index of each sector, every stock in the sector it belonged to on the day."""
+    run = Run(spark, landing)
+    return listings.sector_indices(snapshots(run), run.table("company_listings"))
+
+
+def new_listing_returns(spark: SparkSession, landing: str) -> DataFrame:
+    """How each stock listed within the history has done since its first trading day."""
+    run = Run(spark, landing)
+    return listings.new_listing_returns(snapshots(run), run.table("company_listings"))
+
+
+def brokers_buying_together(spark: SparkSession, landing: str) -> DataFrame:
+    """Pairs of brokers that keep buying the same symbols on the same dates."""
+    return broker_analytics.brokers_buying_together(all_positions(Run(spark, landing)))
+
+
 def broker_leaderboard(spark: SparkSession, landing: str) -> DataFrame:
     """Top ten net-buying brokers per period on the latest scrape date."""
     return broker_analytics.broker_leaderboard(latest_positions(Run(spark, landing)))

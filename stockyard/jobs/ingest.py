@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from stockyard.jobs.context import Run
 from stockyard.jobs.models import quote_history
 from stockyard.plans.landing import load_ledger, split_bad_quotes
+from stockyard.plans.quotes import last_of_day
 from stockyard.schemas import HOLDING_COLUMNS, RAW_HOLDING, RAW_QUOTE_COLUMNS
 from stockyard.sinks import exports as lake
 from stockyard.sinks.exports import (
@@ -23,38 +24,49 @@ from stockyard.sources import extracts, pages, payloads
 from stockyard.sources.connectors import read_avro, write_avro
 
 
-def ingest_company_payloads(spark: SparkSession, landing: str) -> DataFrame:
+def land_companies(run: Run) -> DataFrame:
     """Replace the raw company table with the latest fetch of the company-list API."""
-    run = Run(spark, landing)
     fetch = payloads.latest_company_fetch(run.table("company_payloads"))
     replace_table(payloads.invalid_payloads(fetch, "$.result"), run.path("invalid_company_payloads"))
     return replace_table(payloads.parse_companies(fetch), run.path("company"))
 
 
+def ingest_company_payloads(spark: SparkSession, landing: str) -> DataFrame:
+    """The raw company table after landing the stored company-list responses."""
+    return land_companies(Run(spark, landing))
+
+
 def quote_payload_rows(run: Run) -> DataFrame:
     """Raw text quote rows of every valid stored quote payload, with their payload id."""
     return payloads.parse_quotes(run.table("quote_payloads"))
 
 
-def ingest_quote_payloads(spark: SparkSession, landing: str) -> DataFrame:
+def land_quotes(run: Run) -> DataFrame:
     """Append the rows of every valid quote payload to the raw quote log, keeping duplicates."""
-    run = Run(spark, landing)
     stored = run.table("quote_payloads")
     replace_table(payloads.invalid_payloads(stored, "$.result.stocks"), run.path("invalid_quote_payloads"))
     log = run.path("stock_market_data")
     append_load(quote_payload_rows(run).select(*RAW_QUOTE_COLUMNS, "fetched_at"), log, load_id(1))
-    return read_loads(spark, log)
+    return read_loads(run.spark, log)
 
 
-def quarantine_bad_quotes(spark: SparkSession, landing: str) -> DataFrame:
-    """Quote rows with fields that cannot be typed, written to a side table; the rest go on."""
-    run = Run(spark, landing)
+def ingest_quote_payloads(spark: SparkSession, landing: str) -> DataFrame:
+    """The raw quote log after landing the stored quote responses."""
+    return land_quotes(Run(spark, landing))
+
+
+def set_bad_quotes_aside(run: Run) -> tuple[DataFrame, DataFrame]:
+    """(quote rows with fields that cannot be typed, the rest), each written to its own table."""
     bad, good = split_bad_quotes(quote_payload_rows(run))
     quarantined = replace_table(
         bad.select("payload_id", "stock_symbol", "as_of_date", "bad_columns"), run.path("quarantined_quotes")
     )
-    append_load(good.select(*RAW_QUOTE_COLUMNS, "fetched_at"), run.path("stock_market_data"), load_id(1))
-    return quarantined
+    return quarantined, replace_table(good.select(*RAW_QUOTE_COLUMNS, "fetched_at"), run.path("accepted_quotes"))
+
+
+def quarantine_bad_quotes(spark: SparkSession, landing: str) -> DataFrame:
+    """Quote rows with fields that cannot be typed; the rest go on to typing."""
+    return set_bad_quotes_aside(Run(spark, landing))[0]
 
 
 def ingest_symbol_pages(spark: SparkSession, landing: str) -> DataFrame:
@@ -69,18 +81,22 @@ def broker_page_rejects(spark: SparkSession, landing: str) -> DataFrame:
     return pages.broker_page_rejects(run.table("broker_pages"))
 
 
-def ingest_broker_pages(spark: SparkSession, landing: str) -> DataFrame:
-    """Raw holdings from stored broker pages: rejects aside, dated CSV extracts, raw log append."""
-    run = Run(spark, landing)
+def land_broker_pages(run: Run) -> tuple[DataFrame, DataFrame]:
+    """(raw holdings log, rejected pages) from stored broker pages, which also go to dated CSV extracts."""
     parsed = replace_table(pages.parse_broker_pages(run.table("broker_pages")), run.path("parsed_broker_pages"))
-    replace_table(pages.rejects_of_parsed(parsed), run.path("broker_page_rejects"))
+    rejects = replace_table(pages.rejects_of_parsed(parsed), run.path("broker_page_rejects"))
     rows = replace_table(pages.holdings_of_parsed(parsed), run.path("broker_page_holdings"))
     write_dated_csv(
         rows.withColumn("run_date", F.col("scraped_at").cast("date")), run.path("holding_extracts")
     )
     log = run.path("broker_holding")
     append_load(rows, log, load_id(1))
-    return read_loads(spark, log)
+    return read_loads(run.spark, log), rejects
+
+
+def ingest_broker_pages(spark: SparkSession, landing: str) -> DataFrame:
+    """The raw holdings log after landing the stored broker pages."""
+    return land_broker_pages(Run(spark, landing))[0]
 
 
 def ingest_holding_extracts(spark: SparkSession, landing: str) -> DataFrame:
@@ -155,6 +171,22 @@ def export_quotes_by_day(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def export_quotes_by_day_counts(spark: SparkSession, landing: str) -> DataFrame:
+    """Rows per day folder before and after the closing quotes of the last week replace that week's folders."""
+    run = Run(spark, landing)
+    history = quote_history(run)
+    root = run.path("quote_day_export")
+    export_by_day(history, root)
+    before = replace_table(export_day_counts(spark, root, history.schema), run.path("first_export_counts"))
+    week_start = before.select(F.date_sub(F.max("trade_date"), 7)).scalar()
+    export_by_day(last_of_day(history.where(F.col("trade_date") >= week_start)), root)
+    after = export_day_counts(spark, root, history.schema)
+    folder = F.concat(F.lit("year="), "year", F.lit("/month="), "month", F.lit("/day="), "day")
+    return after.join(before.select("trade_date", F.col("rows").alias("rows_before")), "trade_date").select(
+        folder.alias("folder"), "trade_date", "rows_before", "rows", (F.col("trade_date") >= week_start).alias("replaced")
+    )
+
+
 def export_recent_quotes(
     spark: SparkSession, landing: str, today: _dt.date | None = None, days: int = 7
 ) -> DataFrame:

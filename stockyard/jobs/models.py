@@ -144,6 +144,26 @@ def broker_sentiment_history(spark: SparkSession, landing: str) -> DataFrame:
     return _first_run_and_replay(run, "broker_sentiment_history", rows, "scraped_date")
 
 
+def broker_positions_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Positions history as daily runs in scrape-date order would leave it, for other broker reports to read.
+
+    As with the sentiment history, one append of all dates equals one run per date.
+    """
+    run = Run(spark, landing)
+    rows = all_positions(run).withColumn("loaded_at", F.lit(run.ts).cast("timestamp"))
+    return _first_run_and_replay(run, "broker_positions_history", rows, "scraped_date")
+
+
+def quote_revisions(spark: SparkSession, landing: str) -> DataFrame:
+    """Values of quote snapshots that later polls changed; the histories keep the first ones."""
+    return quotes.quote_revisions(Run(spark, landing).table("quote_feed"))
+
+
+def company_identities(spark: SparkSession, landing: str) -> DataFrame:
+    """One record per real company of the raw company list."""
+    return companies.company_identities(Run(spark, landing).table("company_feed"))
+
+
 # ---- dimensions -----------------------------------------------------------
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.jobs.context import Run
+from stockyard.jobs.ingest import land_broker_pages, land_companies, land_quotes, set_bad_quotes_aside
 from stockyard.plans import brokers, companies, daily_reports, dimensions, historical_reports, quotes
 from stockyard.plans.history import with_calendar
 from stockyard.plans.quality_checks import quality_checks
@@ -118,3 +119,20 @@ def successive_nightly_builds(spark: SparkSession, landing: str) -> DataFrame:
         for count in build_and_count(Run(spark, landing, warehouse, given))
     ]
     return spark.createDataFrame(counts, "run int, model string, rows bigint")
+
+
+def build_from_landed_responses(spark: SparkSession, landing: str) -> DataFrame:
+    """Land the stored responses and pages, set bad rows aside and build all models from the rest; rows per table.
+
+    Quotes that cannot be typed stay in the raw log, but no model reads them.
+    """
+    run = Run(spark, landing)
+    holdings, rejected_pages = land_broker_pages(run)
+    bad_quotes, good_quotes = set_bad_quotes_aside(run)
+    landed = {"company_feed": land_companies(run), "quote_feed": land_quotes(run), "broker_holdings": holdings}
+    rejected = {"quarantine_bad_quotes": bad_quotes, "broker_page_rejects": rejected_pages}
+    counts = [("raw", name, table.count()) for name, table in landed.items()]
+    counts += [("rejected", name, table.count()) for name, table in rejected.items()]
+    build = Run(spark, landing, run.folder, landed | {"quote_feed": good_quotes})
+    counts += [("model", *count) for count in build_and_count(build)]
+    return spark.createDataFrame(counts, "layer string, table_name string, rows bigint")

@@ -508,6 +508,64 @@ SELECT sentiment_status, count(fwd) AS signals,
        CAST({scaled(rdiv("(CAST(count(*) FILTER (WHERE fwd > 0) AS HUGEINT) * 10000)", "CAST(count(fwd) AS HUGEINT)"), 2, "DECIMAL(10,2)")} AS DOUBLE) AS hit_rate_pct
 FROM fw GROUP BY sentiment_status"""
 
+BROKERS_BUYING_TOGETHER_SQL = f"""WITH {positions(False)},
+bought AS (SELECT scraped_date, symbol, broker_id FROM pos WHERE broker_id IS NOT NULL
+           GROUP BY scraped_date, symbol, broker_id HAVING sum(net_qty) > 0),
+n AS (SELECT broker_id, count(*) AS bought FROM bought GROUP BY broker_id),
+b AS (SELECT x.broker_id AS broker_a, y.broker_id AS broker_b, count(*) AS bought_together
+      FROM bought x JOIN bought y ON x.scraped_date IS NOT DISTINCT FROM y.scraped_date AND x.symbol = y.symbol
+       AND x.broker_id < y.broker_id GROUP BY x.broker_id, y.broker_id)
+SELECT broker_a, broker_b, na.bought AS bought_a, nb.bought AS bought_b, bought_together,
+       {scaled(rdiv("(bought_together * 1000000)", "(na.bought + nb.bought - bought_together)"), 4, "DECIMAL(7,4)")} AS overlap_pct
+FROM b JOIN n na ON na.broker_id = broker_a JOIN n nb ON nb.broker_id = broker_b"""
+
+SECTOR_INDICES_SQL = f"""WITH {SNAPSHOTS},
+named AS (SELECT s.*, (SELECT l.sector_name FROM company_listings l
+                       WHERE l.stock_symbol = s.stock_symbol AND l.effective_from <= s.trade_date
+                       ORDER BY l.effective_from DESC, l.listing_id DESC LIMIT 1) AS sector_name FROM s),
+d AS (SELECT sector_name, trade_date, count(*) AS stocks, CAST(sum(coalesce(amount, 0)) AS DECIMAL(32,4)) AS total_amount,
+             CAST(sum(percent_change) AS DOUBLE) / nullif(count(percent_change), 0) AS return_pct
+      FROM named GROUP BY sector_name, trade_date)
+SELECT sector_name, trade_date, stocks, total_amount, return_pct,
+       100 * product(1 + coalesce(return_pct, 0) / 100) OVER (PARTITION BY sector_name ORDER BY trade_date) AS index_level
+FROM d"""
+
+NEW_LISTING_RETURNS_SQL = f"""WITH {SNAPSHOTS},
+new AS (SELECT stock_symbol, min(listing_date) AS listing_date FROM company_listings GROUP BY stock_symbol
+        HAVING min(listing_date) >= (SELECT min(trade_date) FROM s)),
+t AS (SELECT n.*, s.trade_date, s.closing_price FROM new n LEFT JOIN s
+      ON s.stock_symbol = n.stock_symbol AND s.trade_date >= n.listing_date AND s.closing_price IS NOT NULL),
+g AS (SELECT stock_symbol, listing_date, count(trade_date) AS trading_days,
+             min(trade_date) AS first_trade_date, arg_min(closing_price, trade_date) AS first_close,
+             max(trade_date) AS last_trade_date, arg_max(closing_price, trade_date) AS last_close,
+             max(closing_price) AS high_close FROM t GROUP BY stock_symbol, listing_date)
+SELECT *, {ratio_pct("last_close - first_close", "first_close", 4, "DECIMAL(38,4)")} AS return_pct FROM g"""
+
+STOCK_MARKET_BETA_SQL = f"""WITH {SNAPSHOTS},
+r AS (SELECT stock_symbol, trade_date, percent_change FROM s WHERE percent_change IS NOT NULL),
+market AS (SELECT trade_date, CAST({exact_mean("percent_change", 4, 6, "DECIMAL(24,6)")} AS DOUBLE) AS m FROM r GROUP BY trade_date),
+g AS (SELECT stock_symbol, count(*) AS trading_days, count(DISTINCT m) > 1 AS moved, count(DISTINCT percent_change) > 1 AS own,
+             covar_pop(CAST(percent_change AS DOUBLE), m) AS c, var_pop(m) AS vm, var_pop(CAST(percent_change AS DOUBLE)) AS vr,
+             avg(CAST(percent_change AS DOUBLE)) AS mean_r, avg(m) AS mean_m
+      FROM r JOIN market USING (trade_date) GROUP BY stock_symbol)
+SELECT stock_symbol, trading_days, CASE WHEN moved THEN round(c / vm, 6) END AS beta,
+       CASE WHEN moved THEN round(mean_r - c / vm * mean_m, 6) END AS alpha_pct,
+       CASE WHEN moved AND own THEN round(c * c / (vm * vr), 6) END AS r_squared
+FROM g"""
+
+_REVISED = [c for c in (RAW_TEXT + ", data_type").split(", ") if c not in ("stock_symbol", "as_of_date")]
+QUOTE_REVISIONS_SQL = f"""WITH v AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stock_symbol, as_of_date, fetched_at
+                                              ORDER BY {", ".join(f"{c} ASC NULLS LAST" for c in _REVISED)}) AS rn
+                 FROM quote_feed WHERE stock_symbol <> '' AND as_of_date <> '') WHERE rn = 1),
+steps AS (SELECT *, {", ".join(f"lag({c}) OVER w AS old_{c}" for c in _REVISED)}, row_number() OVER w AS version
+          FROM v WINDOW w AS (PARTITION BY stock_symbol, as_of_date ORDER BY fetched_at))
+""" + " UNION ALL ".join(
+    f"SELECT stock_symbol, as_of_date, fetched_at AS revised_at, '{c}' AS column_name, old_{c} AS old_value, {c} AS new_value "
+    f"FROM steps WHERE version > 1 AND {c} IS DISTINCT FROM old_{c}"
+    for c in _REVISED
+)
+
 HOLDINGS_LOAD_LEDGER_SQL = """WITH d AS (
   SELECT CAST(TRY_CAST(scraped_at AS TIMESTAMP) AS DATE) AS load_date, count(*) AS added_rows
   FROM broker_holdings WHERE TRY_CAST(scraped_at AS TIMESTAMP) IS NOT NULL GROUP BY 1)
@@ -530,6 +588,14 @@ SELECT strftime(trade_date, '%Y') AS year, strftime(trade_date, '%m') AS month,
        trade_date, count(*) AS rows
 FROM hist WHERE trade_date IS NOT NULL GROUP BY trade_date"""
 
+EXPORT_QUOTES_BY_DAY_COUNTS_SQL = f"""WITH {HISTORY},
+d AS (SELECT trade_date, count(*) AS rows_before, count(DISTINCT stock_symbol) + max(CAST(stock_symbol IS NULL AS INTEGER)) AS symbols,
+             trade_date >= (SELECT max(trade_date) FROM hist) - 7 AS replaced
+      FROM hist WHERE trade_date IS NOT NULL GROUP BY trade_date)
+SELECT strftime(trade_date, 'year=%Y/month=%m/day=%d') AS folder, trade_date, rows_before,
+       CASE WHEN replaced THEN symbols ELSE rows_before END AS rows, replaced
+FROM d"""
+
 EXPORT_RECENT_QUOTES_SQL = f"""WITH {HISTORY}
 SELECT strftime(trade_date, '%Y') AS year, strftime(trade_date, '%m') AS month, strftime(trade_date, '%d') AS day,
        trade_date, count(*) AS rows

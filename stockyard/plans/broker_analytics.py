@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockyard.functions.numeric import exact_mean, pct_change
+from stockyard.functions.numeric import exact_mean, exact_ratio, pct_change
 from stockyard.operators.dedup import keep_first
 
 
@@ -121,3 +121,27 @@ def sentiment_forward_returns(sentiment: DataFrame, snapshots: DataFrame) -> Dat
         .cast("double")
         .alias("hit_rate_pct"),
     )
+
+
+def brokers_buying_together(positions: DataFrame) -> DataFrame:
+    """Pairs of brokers that were net buyers of the same symbols on the same dates, with their overlap.
+
+    The buyers of one symbol and date are a short list, at most one entry per
+    broker; equal lists are counted before they are unfolded into pairs.
+    """
+    net = positions.where(F.col("broker_id").isNotNull()).groupBy("scraped_date", "symbol", "broker_id").agg(F.sum("net_qty").alias("net"))
+    buyers = net.where("net > 0").groupBy("scraped_date", "symbol").agg(F.array_sort(F.collect_list("broker_id")).alias("buyers"))
+    lists = buyers.groupBy("buyers").agg(F.count(F.lit(1)).alias("times"))
+    first = lists.select("buyers", "times", F.posexplode("buyers").alias("at", "broker_a"))
+    later = F.slice(F.col("buyers"), F.col("at") + 2, F.size("buyers"))
+    # A broker paired with itself stands for all it bought.
+    pairs = first.select("times", "broker_a", F.explode(F.concat(F.array("broker_a"), later)).alias("broker_b"))
+    counts = pairs.groupBy("broker_a", "broker_b").agg(F.sum("times").cast("bigint").alias("times"))
+    alone = counts.where("broker_a = broker_b")
+    both = counts.where("broker_a < broker_b").withColumnRenamed("times", "bought_together")
+    joined = both.join(alone.select("broker_a", F.col("times").alias("bought_a")), "broker_a").join(
+        alone.select("broker_b", F.col("times").alias("bought_b")), "broker_b"
+    )
+    either = F.col("bought_a") + F.col("bought_b") - F.col("bought_together")
+    overlap = exact_ratio(F.col("bought_together") * 100, either, 4).cast(T.DecimalType(7, 4))
+    return joined.select("broker_a", "broker_b", "bought_a", "bought_b", "bought_together", overlap.alias("overlap_pct"))

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.operators.components import connected_components
 from stockyard.operators.dedup import dense_ids, keep_first
 from stockyard.operators.joins import not_in
 from stockyard.operators.quality import repeated_values
@@ -67,3 +68,28 @@ def symbol_sectors(companies: DataFrame) -> DataFrame:
     rows = companies.where(F.col("stock_symbol").isNotNull())
     first = keep_first(rows, ["stock_symbol"], [F.col("company_id").asc_nulls_last()])
     return first.select("stock_symbol", "sector_id", "sector_name")
+
+
+def company_identities(raw: DataFrame) -> DataFrame:
+    """One row per real company: the rows of the raw list that share an id or a symbol, through any chain.
+
+    Ids and symbols are the nodes of a graph and every distinct pair in the list links two of them, so
+    a pair repeated in many rows counts once.  Rows with neither are left out.
+    """
+    by_id, by_symbol = F.concat(F.lit("i"), F.col("company_id").cast("string")), F.concat(F.lit("s"), F.col("stock_symbol"))
+    entries = raw.groupBy("company_id", "stock_symbol", "company_name").agg(F.count(F.lit(1)).alias("__rows"))
+    entries = entries.withColumn("node", F.coalesce(by_id, by_symbol)).where(F.col("node").isNotNull())
+    links = entries.select(by_id.alias("a"), by_symbol.alias("b")).where("a is not null and b is not null").distinct()
+    grouped = entries.join(connected_components(links), "node", "left")
+    return (
+        grouped.groupBy(F.coalesce("component", "node").alias("__company"))
+        .agg(
+            F.min("company_id").cast("bigint").alias("company_id"),
+            F.min("stock_symbol").alias("stock_symbol"),
+            F.array_sort(F.collect_set(F.col("company_id").cast("bigint"))).alias("company_ids"),
+            F.array_sort(F.collect_set("stock_symbol")).alias("stock_symbols"),
+            F.array_sort(F.collect_set("company_name")).alias("company_names"),
+            F.sum("__rows").cast("bigint").alias("feed_rows"),
+        )
+        .drop("__company")
+    )

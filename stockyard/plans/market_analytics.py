@@ -115,3 +115,29 @@ def approx_turnover_percentiles(snapshots: DataFrame, accuracy: int = 10000) ->
             for i, name in enumerate(["p50_amount", "p90_amount", "p99_amount"])
         ],
     )
+
+
+def stock_market_beta(snapshots: DataFrame) -> DataFrame:
+    """How each stock's daily percent change follows the market's mean change: beta, alpha and squared correlation.
+
+    The market has one row per trade date.  All three are NULL for a stock that
+    saw fewer than two different market changes.
+    """
+    rows = snapshots.where(F.col("percent_change").isNotNull())
+    market = rows.groupBy("trade_date").agg(exact_mean("percent_change", 6).cast("double").alias("m"))
+    r, m = F.col("percent_change").cast("double"), F.col("m")
+    moves = rows.join(market, "trade_date").groupBy("stock_symbol").agg(
+        F.count(F.lit(1)).alias("trading_days"),
+        F.when(F.min(m) < F.max(m), F.covar_pop(r, m) / F.var_pop(m)).alias("b"),
+        F.avg(r).alias("mean_r"),
+        F.avg(m).alias("mean_m"),
+        F.when((F.min(m) < F.max(m)) & (F.min(r) < F.max(r)), F.pow(F.covar_pop(r, m), 2) / (F.var_pop(r) * F.var_pop(m))).alias("r2"),
+    )
+    # Adding zero turns a rounded -0.0 into 0.0.
+    return moves.select(
+        "stock_symbol",
+        "trading_days",
+        (F.round("b", 6) + 0.0).alias("beta"),
+        (F.round(F.col("mean_r") - F.col("b") * F.col("mean_m"), 6) + 0.0).alias("alpha_pct"),
+        F.round("r2", 6).alias("r_squared"),
+    )

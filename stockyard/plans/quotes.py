@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +12,7 @@ from stockyard.functions.keys import surrogate_key
 from stockyard.functions.text import blank_as_null, strict_cast
 from stockyard.operators.dedup import keep_first, nulls_last_order
 from stockyard.operators.slicing import latest_slice
-from stockyard.schemas import QUOTE_TEXT_COLUMNS, QUOTE_TYPES
+from stockyard.schemas import QUOTE_TEXT_COLUMNS, QUOTE_TYPES, RAW_QUOTE_COLUMNS
 
 QUOTE_KEY = ["stock_symbol", "as_of_date"]
 # Text columns that break ties between copies of one (symbol, snapshot) pair.
@@ -84,14 +84,18 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
-def daily_closing_snapshots(history: DataFrame) -> DataFrame:
-    """Each symbol's last snapshot per trade date (an intraday snapshot loses to the close)."""
-    last = keep_first(
+def last_of_day(history: DataFrame) -> DataFrame:
+    """Each symbol's last quote per trade date (an intraday snapshot loses to the close)."""
+    return keep_first(
         history,
         ["stock_symbol", "trade_date"],
         [F.col("as_of_date").desc_nulls_last(), F.col("stock_date_key").asc_nulls_last()],
     )
-    return last.select(*SNAPSHOT_COLUMNS)
+
+
+def daily_closing_snapshots(history: DataFrame) -> DataFrame:
+    """The columns the indicators need of each symbol's last quote per trade date."""
+    return last_of_day(history).select(*SNAPSHOT_COLUMNS)
 
 
 def indicator_base(history: DataFrame) -> DataFrame:
@@ -99,3 +103,30 @@ def indicator_base(history: DataFrame) -> DataFrame:
     return daily_closing_snapshots(history).where(
         F.col("stock_symbol").isNotNull() & F.col("trade_date").isNotNull()
     )
+
+
+def quote_revisions(raw: DataFrame) -> DataFrame:
+    """One row per value of a snapshot that a later poll changed.
+
+    Each poll gives one version of a snapshot; where its rows differ, the
+    smallest by the other text columns.  A window over the versions of one
+    snapshot holds one row per poll, however often a poll was loaded.
+    """
+    values = [c for c in RAW_QUOTE_COLUMNS if c not in QUOTE_KEY]
+    known = raw.where((F.col("stock_symbol") != "") & (F.col("as_of_date") != ""))
+    versions = keep_first(known, [*QUOTE_KEY, "fetched_at"], nulls_last_order(values))
+    polls = Window.partitionBy(*QUOTE_KEY).orderBy("fetched_at")
+    steps = versions.withColumn("__before", F.lag(F.struct(*values)).over(polls)).where(F.col("__before").isNotNull())
+    changes = [
+        F.when(
+            ~F.col(c).eqNullSafe(F.col(f"__before.{c}")),
+            F.struct(F.lit(c).alias("column_name"), F.col(f"__before.{c}").alias("old_value"), F.col(c).alias("new_value")),
+        )
+        for c in values
+    ]
+    found = steps.select(
+        *QUOTE_KEY,
+        F.col("fetched_at").cast("timestamp_ntz").alias("revised_at"),
+        F.explode(F.array_compact(F.array(*changes))).alias("__change"),
+    )
+    return found.select(*QUOTE_KEY, "revised_at", "__change.*")

@@ -51,6 +51,12 @@ CASES = [
     ("append_holdings_lake", ingest.append_holdings_lake, reference_sql.APPEND_HOLDINGS_LAKE_SQL),
     ("export_quotes_by_day", ingest.export_quotes_by_day, reference_sql.EXPORT_QUOTES_BY_DAY_SQL),
     ("ingest_symbol_pages", ingest.ingest_symbol_pages, reference_sql.INGEST_SYMBOL_PAGES_SQL),
+    ("stock_market_beta", analytics.stock_market_beta, reference_sql.STOCK_MARKET_BETA_SQL),
+    ("sector_indices", analytics.sector_indices, reference_sql.SECTOR_INDICES_SQL),
+    ("new_listing_returns", analytics.new_listing_returns, reference_sql.NEW_LISTING_RETURNS_SQL),
+    ("brokers_buying_together", analytics.brokers_buying_together, reference_sql.BROKERS_BUYING_TOGETHER_SQL),
+    ("quote_revisions", models.quote_revisions, reference_sql.QUOTE_REVISIONS_SQL),
+    ("export_quotes_by_day_counts", ingest.export_quotes_by_day_counts, reference_sql.EXPORT_QUOTES_BY_DAY_COUNTS_SQL),
 ]
 
 
