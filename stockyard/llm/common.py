@@ -1,4 +1,4 @@
-"""Helpers the corpus operators share: fold hashing, bounded samples and cut lineage."""
+"""Helpers the corpus operators share: fold hashing, bounded samples and result columns."""
 
 from __future__ import annotations
 
@@ -6,21 +6,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.session import workspace_root
-
 
 def fold(key: str, folds: int) -> Column:
     """The fold of a row, 0 to ``folds`` - 1: CRC-32 of the key as text. A NULL key falls in fold 0."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds, F.lit(0))
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back, so that later steps neither
-    recompute it nor depend on the executors that made it."""
-    workspace_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def hashed_sample(df: DataFrame, key: str, rows: int, seed: int = 7) -> DataFrame:
     """At most ``rows`` rows, those with the smallest hash of ``key``: the same rows on every run."""
     return df.orderBy(F.xxhash64(F.lit(seed), F.col(key)), F.col(key)).limit(rows)
