@@ -110,6 +110,15 @@ def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return home.join(sent, "anchor").where(close).select("a", "b")
 
 
+def _linked(rows: DataFrame, max_bits: int) -> DataFrame:
+    """(fp, first, component) for each fingerprint of the rows (fp, first), with the least ``first`` of its rows."""
+    prints = settled(rows.groupBy("fp").agg(F.min("first").alias("first")))
+    groups = connected_components(near_links(prints.select("fp"), max_bits))
+    return prints.join(groups, prints["fp"] == groups["node"], "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("component")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 2
 ) -> DataFrame:
@@ -122,22 +131,25 @@ def near_duplicate_groups(
     empty result; other columns are ignored.
     """
     rows = settled(docs.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle_words).alias("fp")))
-    prints = settled(rows.groupBy("fp").agg(F.min("key").alias("first")))
-    groups = connected_components(near_links(prints.select("fp"), max_bits))
-    linked = prints.join(groups, prints["fp"] == groups["node"], "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component")
-    )
+    linked = _linked(rows.select("fp", F.col("key").alias("first")), max_bits)
     smallest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
     named = linked.join(smallest, "component").select("fp", "component_id")
     hexed = F.lpad(F.lower(F.hex("fp")), 16, "0")
     return rows.join(named, "fp").select(F.col("key").alias(key), hexed.alias("fingerprint"), "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, key: str = "doc_id", **how: int) -> DataFrame:
-    """``docs`` without its near duplicates: the row whose key names its group stays.
+def keep_one_per_group(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 2
+) -> DataFrame:
+    """``docs`` without its near duplicates: exactly one row of each group stays, one with the smallest key.
 
-    Expects unique keys; rows with a NULL key are kept, since no group can name them.
+    Rows are told apart by a number of their own, so keys may repeat or be NULL. A row without a key
+    stays only where no row of its group has one.
     """
-    groups = near_duplicate_groups(docs, key, **how)
-    dropped = groups.where(F.col(key) != F.col("component_id")).select(key)
-    return docs.join(dropped, key, "left_anti")
+    # The numbers hold only for one reading of the rows, so they are written down with them.
+    numbered = {"_row": F.monotonically_increasing_id(), "_fp": fingerprint(F.col(text), shingle_words)}
+    rows = settled(docs.withColumns(numbered))
+    order = F.struct(F.col(key).isNull().alias("unknown"), F.col(key).alias("key"), "_row")
+    linked = _linked(rows.select(F.col("_fp").alias("fp"), order.alias("first")), max_bits)
+    kept = linked.groupBy("component").agg(F.min("first").alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").drop("_row", "_fp")

@@ -74,6 +74,15 @@ def test_near_duplicate_groups_match_comparing_all_pairs(spark):
     assert kept == set(group.values()) | {None}
 
 
+def test_one_row_of_each_group_stays_where_keys_repeat_or_are_missing(spark):
+    rng = random.Random(8)
+    a, b, c, d = (_sentence(rng, WORDS, 200) for _ in range(4))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (3, c), (3, d)]
+    kept = keep_one_per_group(_docs(spark, rows))
+    assert kept.columns == ["doc_id", "text", "score", "Component_ID"]
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, None), (c, 2), (d, 3)])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(100, 101), (100, 101)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
