@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-#: Share of an item's word shingles that a document must hold, and the least share of its question and of its answer.
+#: Share of an item's word shingles that a document must hold, and the least share of its question and of its answer,
+#: in shingles or in words that stand in order where the item was matched.
 OVERLAP, PART_OVERLAP = 0.8, 0.5
 #: Share of the score of an item against itself from which a passage retrieves it.
 RETRIEVE = 0.6
@@ -46,6 +47,21 @@ def _shingles(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[i:] for i in range(size)), strict=False))
 
 
+def words_in_order(part: list[bytes], text: list[bytes]) -> int:
+    """Length of the longest common subsequence of two word lists."""
+    places: dict[bytes, int] = defaultdict(int)
+    for i, w in enumerate(part):
+        places[w] |= 1 << i
+    every = (1 << len(part)) - 1
+    # Bit i is cleared once the common subsequence grows at word i of the part.
+    open_ = every
+    for w in text:
+        if w in places:
+            met = open_ & places[w]
+            open_ = (open_ + met | open_ - met) & every
+    return len(part) - open_.bit_count()
+
+
 class BenchmarkIndex:
     """Inverted index of test items with the highest weight of each word in each block of items."""
 
@@ -110,15 +126,39 @@ class BenchmarkIndex:
     def _overlap(self, item: int, text: list[bytes], shingles: dict[int, set]) -> float:
         """Share of the item's shingles in the text; 0 unless its question and its answer are both there."""
         words = self.words[item]
-        split = max(1, len(words) * 2 // 3)
-        shares = []
-        for part in (words, words[:split], words[split:] or words):
+
+        def share(part: list[bytes]) -> float:
             size = min(SHINGLE, len(part))
             if size not in shingles:
                 shingles[size] = _shingles(text, size)
             own = _shingles(part, size)
-            shares.append(len(own & shingles[size]) / len(own))
-        return shares[0] if min(shares[1:]) >= PART_OVERLAP else 0.0
+            return len(own & shingles[size]) / len(own)
+
+        whole = share(words)
+        if whole < OVERLAP:
+            return 0.0
+        split = max(1, len(words) * 2 // 3)
+        for start, end in ((0, split), (split if split < len(words) else 0, len(words))):
+            # One changed word breaks up to five shingles, which can be most of a short part.
+            if share(words[start:end]) < PART_OVERLAP and not self._in_order(words, start, end, text):
+                return 0.0
+        return whole
+
+    @staticmethod
+    def _in_order(words: list[bytes], start: int, end: int, text: list[bytes]) -> bool:
+        """Whether enough words of the item's part stand in order at a place where the text holds some of its shingles."""
+        size = min(SHINGLE, len(words))
+        offsets = defaultdict(list)
+        for i, shingle in enumerate(zip(*(words[i:] for i in range(size)), strict=False)):
+            offsets[shingle].append(i)
+        tried = set()
+        for at, shingle in enumerate(zip(*(text[i:] for i in range(size)), strict=False)):
+            for begins in {at - i for i in offsets.get(shingle, ())} - tried:
+                tried.add(begins)
+                place = text[max(0, begins + start - SHINGLE) : max(0, begins + end + SHINGLE)]
+                if words_in_order(words[start:end], place) >= PART_OVERLAP * (end - start):
+                    return True
+        return False
 
     def search(self, text: str | None) -> list[dict[str, float]]:
         """Items that a text holds, by id, with their retrieval score and overlap."""

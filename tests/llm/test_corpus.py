@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from stockyard.llm import recurrent
 from stockyard.llm.chat import format_transcripts
 from stockyard.operators.components import connected_components
-from stockyard.llm.decontamination import find_leaks, without_leaks
+from stockyard.llm.decontamination import BenchmarkIndex, find_leaks, without_leaks, words_in_order
 from stockyard.llm.languages import identify_language, train_languages
 from stockyard.llm.licences import scan_licences, signatures
 from stockyard.llm.near_duplicates import anchors, keep_one_per_group, near_duplicate_groups, text_fingerprint
@@ -141,6 +141,32 @@ def test_leaks_are_found_in_long_documents_only_where_they_are(spark):
     assert without_leaks(_docs(spark, rows), benchmark).count() == len(rows) - 2
 
 
+def test_a_copy_with_one_changed_word_is_still_a_leak():
+    rng = random.Random(6)
+    for size in (24, 29, 32, 35, 39, 45):
+        item = [f"{rng.choice(WORDS)}{i}" for i in range(size)]
+        index = BenchmarkIndex([(1, " ".join(item)), (2, _sentence(rng, WORDS))])
+        shingles = size - 4
+        for changed in range(size):
+            broken = min(changed, size - 5) - max(changed - 4, 0) + 1
+            copy = " ".join([*WORDS, *item[:changed], "other", *item[changed + 1 :], *WORDS])
+            assert [f["item_id"] for f in index.search(copy)] == [1] * ((shingles - broken) / shingles >= 0.8), (size, changed)
+    item = [f"{rng.choice(WORDS)}{i}" for i in range(60)]
+    other_answer = " ".join(item[:49] + WORDS[:11])
+    assert BenchmarkIndex([(1, " ".join(item))]).search(other_answer) == []
+
+
+def test_words_in_order():
+    rng = random.Random(7)
+    for _ in range(200):
+        a, b = ([rng.choice([b"a", b"b", b"c"]) for _ in range(rng.randrange(1, 12))] for _ in range(2))
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+        assert words_in_order(a, b) == longest[-1][-1]
+
+
 def test_network_gradients_match_differences():
     rng = np.random.default_rng(0)
     x, filled, target = rng.normal(size=(5, 4, 3)), np.ones((5, 4), bool), np.array([0.0, 1, 1, 0])
