@@ -1,13 +1,16 @@
 """Nearest neighbours by inner product, searched in pruned proximity graphs.
 
-Vectors are dealt into shards of bounded size. Each shard gets a directed graph: greedy searches
-propose neighbours for every vector, and pruning drops a neighbour when one already kept is closer
-to it, so that the edges lead in different directions. Every query walks every shard's graph, and
-the best of all shards win. Equal vectors are indexed once and unfolded at the end.
+Vectors are dealt into shards of bounded size, and each shard into groups of similar length. Each
+group gets a directed graph: greedy searches propose neighbours for every vector, and pruning drops
+a neighbour when one already kept is closer to it, so that the edges lead in different directions.
+Every query walks every graph, and the best of all win. Equal vectors are indexed once and unfolded
+at the end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -24,6 +27,8 @@ SEARCH_BEAM = 96
 WIDTH = 4
 SHARD_VECTORS = 8192
 QUERY_BLOCK = 20_000
+#: How many times longer than the shortest the longest vector of a graph may be.
+LENGTHS = 8
 _BATCH = 512
 
 
@@ -32,9 +37,12 @@ def _distances(points: np.ndarray, squares: np.ndarray, queries: np.ndarray, ids
     return squares[ids] - 2 * np.einsum("qnd,qd->qn", points[ids], queries)
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, start: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, distances) of the nearest points found for each query, nearest first."""
-    squares = np.einsum("nd,nd->n", points, points)
+def beam_search(
+    points: np.ndarray, edges: np.ndarray, start: np.ndarray, queries: np.ndarray, beam: int, by_product: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """(ids, distances) of the nearest points found for each query, nearest first; with ``by_product``
+    those with the largest inner product are the nearest."""
+    squares = np.zeros(len(points), points.dtype) if by_product else np.einsum("nd,nd->n", points, points)
     ids = np.tile(start, (len(queries), 1))
     near = _distances(points, squares, queries, ids)
     followed = np.zeros(ids.shape, bool)
@@ -114,6 +122,47 @@ def _distinct(ids: np.ndarray) -> np.ndarray:
     return ids
 
 
+def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of length 1 in the same directions, and the logarithms of the lengths they had."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    vectors = vectors / largest
+    length = np.sqrt((vectors**2).sum(axis=1, keepdims=True))
+    return vectors / length, (np.log(largest) + np.log(length))[:, 0]
+
+
+def length_groups(lengths: np.ndarray) -> list[np.ndarray]:
+    """Places of the vectors of each group, longest first, given the logarithms of their lengths."""
+    order = np.argsort(-lengths, kind="stable")
+    groups, at = [], 0
+    while at < len(order):
+        end = at + int(np.searchsorted(-lengths[order[at:]], np.log(LENGTHS) - lengths[order[at]], side="right"))
+        groups.append(order[at:end])
+        at = end
+    return groups
+
+
+def product_search(vectors: np.ndarray, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(number of the first query, places of vectors with the largest inner products found, -1 where
+    there are fewer) for each batch of queries and each group of vectors."""
+    directions, lengths = _scaled(vectors)
+    asked = _scaled(queries)[0].astype(np.float32)
+    for own in length_groups(lengths):
+        # Only ratios of lengths matter within a group, so its longest vector gets length 1.
+        share = np.exp(lengths[own] - lengths[own[0]])[:, None]
+        points = (directions[own] * share).astype(np.float32)
+        few = len(own) <= SEARCH_BEAM
+        if not few:
+            # One more dimension gives all points the same length: near points then have large products with the same queries.
+            edges, starts = build_graph(np.column_stack([points, np.sqrt(np.maximum(1 - share**2, 0))]).astype(np.float32))
+        for at in range(0, len(asked), _BATCH):
+            part = asked[at : at + _BATCH]
+            if few:
+                yield at, np.tile(own, (len(part), 1))
+            else:
+                found, _ = beam_search(points, edges, starts, part, SEARCH_BEAM, by_product=True)
+                yield at, np.where(found >= 0, own[found], -1)
+
+
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     """(id, v): rows with a key and a vector of finite numbers, not all zero, of the commonest length."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -135,7 +184,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
     copies = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= count + 1)
     distinct = settled(copies.groupBy("v").agg(F.array_sort(F.collect_list("id")).alias("ids")).withColumn("point", F.col("ids")[0]))
     shards = max(1, -(-distinct.count() // SHARD_VECTORS))
-    longest = distinct.agg(F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x))).first()[0] or 0.0
     asked = settled(_usable(queries, key, vector).join(distinct, "v").select(F.col("id").alias("query_id"), "point", "v"))
     points = asked.groupBy("point").agg(F.first("v").alias("v"))
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
@@ -145,14 +193,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
             return pd.DataFrame({"point": [], "near": [], "score": []})
         exact = np.stack(index["v"].tolist()).astype(np.float64)
         wanted = np.stack(block["v"].tolist()).astype(np.float64)
-        # One more dimension gives all vectors the same length: the nearest is then the one with the largest product.
-        rest = np.sqrt(np.maximum(longest - (exact**2).sum(axis=1), 0))
-        flat = np.column_stack([exact, rest]).astype(np.float32)
-        edges, starts = build_graph(flat)
         out = []
-        for at in range(0, len(wanted), _BATCH):
+        for at, found in product_search(exact, wanted):
             part = wanted[at : at + _BATCH]
-            found, _ = beam_search(flat, edges, starts, np.column_stack([part, np.zeros(len(part))]).astype(np.float32), SEARCH_BEAM)
             score = np.where(found >= 0, np.einsum("qnd,qd->qn", exact[found], part), -np.inf)
             best = np.argsort(-score, axis=1, kind="stable")[:, : count + 1]
             query, place = np.nonzero(np.isfinite(np.take_along_axis(score, best, axis=1)))

@@ -22,7 +22,7 @@ from stockyard.llm.packing import CAPACITIES, pack, pack_texts
 from stockyard.llm.quality import score_quality, train_quality
 from stockyard.llm.token_counts import longest_within, prefix_token_counts, tokens_before
 from stockyard.llm.toxicity import score_toxicity, train_toxicity
-from stockyard.llm.vector_search import nearest_neighbours
+from stockyard.llm.vector_search import nearest_neighbours, product_search
 
 DOCS = "doc_id long, text string, score string, Component_ID string"
 #: Rows that every operator has to take: no text, no words, no key, one endless word.
@@ -235,6 +235,21 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert nearest_neighbours(frame.where("false"), frame.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("longest", [1, 1e4, 1e30])
+def test_one_long_vector_does_not_hide_the_neighbours_of_others(longest):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(3000, 16))
+    vectors *= rng.uniform(0.5, 1.5, (3000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[17] *= longest
+    queries = vectors[100:200]
+    found = [set() for _ in queries]
+    for at, places in product_search(vectors, queries):
+        for i, own in enumerate(places, at):
+            found[i] |= set(own.tolist())
+    best = np.argsort(-(queries @ vectors.T), axis=1)[:, :20]
+    assert np.mean([len(f & set(b.tolist())) / 20 for f, b in zip(found, best, strict=True)]) > 0.9
+
+
 def test_roles_are_recovered_from_markers_and_turns(spark):
     """Chat turns are made up for the test."""
     rows = []
