@@ -29,12 +29,16 @@ SAMPLE = 1500
 #: Characters of a training text that are read at most; scoring reads whole texts.
 TRAINING_CHARACTERS = 20_000
 WORD = re.compile(r"[^\W_]+")
+#: Characters of a word at most. Longer runs hold several words, so they are read as overlapping parts
+#: of ``PART`` characters, one every ``PART_STEP``: about as long as a word, so that each weighs like one.
+LONGEST_WORD = 40
+PART, PART_STEP = 12, 4
 _REMEMBERED = 500_000
 
 
 def _pieces(word: str) -> set[str]:
     """Character sequences of three and of five, with the word's edges marked."""
-    edged = f"^{word[:40]}$"
+    edged = f"^{word}$"
     return {edged[i : i + n] for n in (3, 5) for i in range(len(edged) - n + 1)}
 
 
@@ -121,7 +125,11 @@ class ToxicityModel:
 
 
 def _words(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    """Lower-case words; an unbroken run too long for a word gives its overlapping parts."""
+    words = []
+    for run in WORD.findall((text or "").lower()):
+        words += [run] if len(run) <= LONGEST_WORD else [run[i : i + PART] for i in range(0, len(run) - PART + PART_STEP, PART_STEP)]
+    return words
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel | None:

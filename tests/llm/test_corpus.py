@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -195,8 +196,12 @@ def test_classifiers_on_unseen_texts(spark):
         labels.append((i, int(good), int(toxic)))
     docs, known = _docs(spark, rows), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
     learned, truth = known.where("doc_id < 300"), {i: (q, t) for i, q, t in labels if i >= 300}
-    toxic = {r.doc_id: r.predicted for r in score_toxicity(docs, train_toxicity(docs, learned)).collect()}
+    model = train_toxicity(docs, learned)
+    toxic = {r.doc_id: r.predicted for r in score_toxicity(docs, model).collect()}
     assert np.mean([toxic[i] == t for i, (_, t) in truth.items()]) > 0.97
+    unbroken = "".join(rng.choice(WORDS) for _ in range(60))
+    clean, insulting = model.score(pd.Series([unbroken, f"{unbroken[:200]}grumbleface{unbroken[200:]}"]))
+    assert clean < 0.5 < insulting
     good = {r.doc_id: r for r in score_quality(docs, train_quality(docs, learned.where("quality = 1")), threshold=0.3).collect()}
     assert np.mean([good[i].predicted == q for i, (q, _) in truth.items()]) > 0.97
     assert len(good) == len(toxic) == len(rows) and all(0 <= r.score <= 1 for r in good.values())
