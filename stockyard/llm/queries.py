@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard.llm.archives import read_archives, write_archives
 from stockyard.llm.chat import format_transcripts
 from stockyard.llm.common import fold
 from stockyard.llm.decontamination import find_leaks
@@ -15,9 +16,11 @@ from stockyard.llm.licences import scan_licences
 from stockyard.llm.near_duplicates import near_duplicate_groups
 from stockyard.llm.packing import pack_texts
 from stockyard.llm.quality import score_quality, train_quality
+from stockyard.llm.source_divergence import source_divergence
 from stockyard.llm.token_counts import prefix_token_counts
 from stockyard.llm.toxicity import score_toxicity, train_toxicity
 from stockyard.llm.vector_search import nearest_neighbours
+from stockyard.session import fresh_dir
 from stockyard.sources.tables import read_table
 
 #: Labels of one fold in five are kept for measuring the classifiers.
@@ -91,3 +94,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items held by documents."""
     return find_leaks(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in the words they use."""
+    return source_divergence(_documents(spark, folder))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The record of each page in a deduplicated archive, read back from it."""
+    pages = read_table(spark, folder, "pages")
+    records = read_archives(spark, write_archives(pages, fresh_dir(spark, "archives")))
+    kind = pages.schema["page_id"].dataType
+    return records.select(F.col("key").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
