@@ -51,6 +51,11 @@ def _runs(rows: DataFrame) -> DataFrame:
 
 def daily_build_replay(raw: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     """Stock history after one daily build per fetch day, in fetch-day order, on an empty target."""
+    return rows_by_run(raw, run_ts).drop("run_day")
+
+
+def rows_by_run(raw: DataFrame, run_ts: _dt.datetime) -> DataFrame:
+    """That history with ``run_day``, the fetch day whose build appended the row."""
     rows = raw.select(
         *QUOTE_TEXT_COLUMNS,
         F.to_date("fetched_at").alias("__fday"),
@@ -71,7 +76,7 @@ def daily_build_replay(raw: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     first = cand.groupBy("__key").agg(F.min("__run").alias("__entered"))
     fetched_by_then = rows.join(first, "__key").where(F.col("__fday") <= F.col("__entered"))
     kept = keep_first(fetched_by_then, ["__key"], nulls_last_order(QUOTE_TIE_COLUMNS))
-    return type_quotes(kept.select(*QUOTE_TEXT_COLUMNS), run_ts)
+    return type_quotes(kept.withColumnRenamed("__entered", "run_day"), run_ts, keep=("run_day",))
 
 
 def latest_fetch_per_key(raw: DataFrame) -> DataFrame:

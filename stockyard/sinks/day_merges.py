@@ -65,6 +65,10 @@ def merge_by_day(updates: DataFrame, marks: DataFrame, target: str, key: str, da
     latest = marks.groupBy(named.alias(DAY_FOLDER)).agg(F.max("day_merged_to").alias("day_merged_to"))
     merged = keep_first(rows, [key], [F.col(fetched).desc_nulls_last()]).withColumn(DAY_FOLDER, named)
     # One row per calendar day, so the broadcast side is bounded.
-    dated = merged.join(F.broadcast(latest), DAY_FOLDER)
-    _, last = day_folders(spark, target)
-    dated.hint("rebalance", DAY_FOLDER).write.mode("overwrite").partitionBy(DAY_FOLDER).parquet(f"{target}/v={last + 1}")
+    write_days(merged.join(F.broadcast(latest), DAY_FOLDER), target)
+
+
+def write_days(rows: DataFrame, target: str) -> None:
+    """Replace the days that ``rows`` name in their column ``DAY_FOLDER``, all in one step."""
+    _, last = day_folders(rows.sparkSession, target)
+    rows.hint("rebalance", DAY_FOLDER).write.mode("overwrite").partitionBy(DAY_FOLDER).parquet(f"{target}/v={last + 1}")

@@ -3,23 +3,29 @@
 Plain Parquet has no transactions, so appends are made safe by giving every
 load its own folder ``<table>/load=<id>``: a retried load overwrites only its
 own folder, and the high-water mark of an incremental append is computed
-without it.  Keyed merges write a new version folder ``<table>/v=<n>`` and
+without it.  A load counts once it is finished: one whose run was stopped is
+ignored and written again.  Keyed merges write a new version folder ``<table>/v=<n>`` and
 readers take the highest complete version, so a failed merge leaves the
 previous version intact.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators.dedup import keep_first
 from stockyard.session import path_exists
+from stockyard.storage import made, move, names_in, publish, read_text, remove_made
 
 LOAD_COL = "load"
+#: Ending of the folder that holds merged loads.
+MERGED = "_merged"
 VERSION_COL = "v"
 
 
@@ -42,49 +48,67 @@ def append_load(df: DataFrame, target: str, load: str, compression: str | None =
     w = df.write.mode("overwrite")
     if compression:
         w = w.option("compression", compression)
-    w.parquet(f"{target}/{LOAD_COL}={load}")
+    w.parquet(made(f"{target}/{LOAD_COL}={load}"))
 
 
-def read_loads(spark: SparkSession, target: str, exclude: str | None = None) -> DataFrame | None:
-    """All loads of ``target`` as one frame without the load column; None if absent."""
-    if not path_exists(spark, target):
-        return None
-    df = spark.read.option("basePath", target).parquet(target)
-    if exclude is not None:
-        df = df.where(F.col(LOAD_COL) != F.lit(exclude))
-    return df.drop(LOAD_COL)
+def append_loads(df: DataFrame, target: str) -> None:
+    """Write ``df`` as several loads in one job: each row goes to the load that its column ``LOAD_COL`` names."""
+    spark, staged = df.sparkSession, f"{target}_staged-{uuid.uuid4().hex[:12]}"
+    df.hint("rebalance", LOAD_COL).write.partitionBy(LOAD_COL).parquet(made(staged))
+    for name in names_in(spark, staged, f"{LOAD_COL}=*"):
+        publish(spark, f"{staged}/{name}/_SUCCESS")
+        move(spark, f"{staged}/{name}", made(f"{target}/{name}"))
+    remove_made(spark, staged)
 
 
-def _load_ids(spark: SparkSession, target: str) -> list[str]:
-    """Ids of the load folders of ``target`` (one per load)."""
-    if not path_exists(spark, target):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(target)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = f"{LOAD_COL}="
-    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(hpath) if st.getPath().getName().startswith(prefix)]
+class Version(NamedTuple):
+    """What a table consists of: a folder of merged loads, if any, and the loads after ``covers``."""
 
+    number: int = 0
+    folder: str = ""
+    covers: str = ""
 
-def _stored_marks(spark: SparkSession, target: str, col: str, exclude: str) -> DataFrame | None:
-    """Greatest ``col`` of the loads of ``target`` other than ``exclude``, as rows ``mark``; None if there are none.
 
-    Every append records its mark in ``<target>_marks`` under its own load id.
-    Only a load without one (its run stopped between the data and the mark) is scanned.
-    """
-    loads = [x for x in _load_ids(spark, target) if x != exclude]
-    recorded = set(_load_ids(spark, f"{target}_marks"))
-    parts = []
-    if any(x in recorded for x in loads):
-        parts.append(read_loads(spark, f"{target}_marks", exclude=exclude).select("mark"))
-    if unmarked := [f"{target}/{LOAD_COL}={x}" for x in loads if x not in recorded]:
-        parts.append(spark.read.option("basePath", target).parquet(*unmarked).agg(F.max(col).alias("mark")))
-    return reduce(DataFrame.unionByName, parts) if parts else None
+def version_of(spark: SparkSession, target: str, number: int | None = None) -> Version:
+    """Version ``number`` of ``target``, or the current one."""
+    if number is None:
+        found = names_in(spark, f"{target}_versions", "?????????")
+        number = int(found[-1]) if found else 0
+    return Version(number, *json.loads(read_text(spark, f"{target}_versions/{number:09d}"))) if number else Version()
+
+
+def version_folders(spark: SparkSession, target: str, version: Version) -> list[str]:
+    """The folders with the rows of ``version`` and of the loads added since."""
+    loads = [f"{target}/{LOAD_COL}={x}" for x in finished_loads(spark, target) if x > version.covers]
+    return [f"{target}{MERGED}/{version.folder}"] * bool(version.folder) + loads
+
+
+def read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The rows of some load folders, without the load column."""
+    return spark.read.option("recursiveFileLookup", True).parquet(*folders)
+
+
+def read_loads(spark: SparkSession, target: str, exclude: str | None = None) -> DataFrame | None:
+    """All finished loads of ``target`` as one frame without the load column; None if there are none."""
+    folders = [x for x in version_folders(spark, target, version_of(spark, target)) if x != f"{target}/{LOAD_COL}={exclude}"]
+    return read_folders(spark, folders) if folders else None
+
+
+def finished_loads(spark: SparkSession, target: str) -> list[str]:
+    """Ids of the loads of ``target`` that were written to their end, in order."""
+    return [name.split("/")[0].removeprefix(f"{LOAD_COL}=") for name in names_in(spark, target, f"{LOAD_COL}=*/_SUCCESS")]
+
+
+def _write_mark(spark: SparkSession, target: str, col: str, load: str) -> None:
+    """Record the greatest ``col`` of a load under the load's id in ``<target>_marks``."""
+    rows = spark.read.parquet(f"{target}/{LOAD_COL}={load}")
+    append_load(rows.agg(F.max(col).alias("mark")), f"{target}_marks", load)
 
 
 def next_load(spark: SparkSession, target: str) -> str:
-    """Id of the load after the last one of ``target``."""
-    return load_id(max((int(x[1:]) for x in _load_ids(spark, target)), default=0) + 1)
+    """Id of the load after the last finished one of ``target``."""
+    known = [version_of(spark, target).covers, *finished_loads(spark, target)]
+    return load_id(max(int(x[1:] or 0) for x in known) + 1)
 
 
 def append_newer(new: DataFrame, target: str, col: str, load: str) -> DataFrame:
@@ -94,17 +118,22 @@ def append_newer(new: DataFrame, target: str, col: str, load: str) -> DataFrame:
     late rows and rows equal to the stored maximum never enter later, and a
     replay of the same input adds nothing.  The maximum comes from the
     per-load marks, not from a scan of the history, and never leaves Spark, so
-    no time zone can shift it.  Returns the target read back.
+    no time zone can shift it.  A load that stopped before its mark was written
+    gets it now; one that stopped earlier does not count.  Returns the target
+    read back.
     """
     spark = new.sparkSession
-    marks = _stored_marks(spark, target, col, load)
+    marked = finished_loads(spark, f"{target}_marks")
+    for stopped in finished_loads(spark, target):
+        if stopped not in (load, *marked):
+            _write_mark(spark, target, col, stopped)
+    marks = read_loads(spark, f"{target}_marks", exclude=load)
     take = new
     if marks is not None:
         mark = marks.select(F.max("mark")).scalar()
         take = new.where(mark.isNull() | (F.col(col) > mark))
     append_load(take, target, load)
-    written = spark.read.parquet(f"{target}/{LOAD_COL}={load}").agg(F.max(col).alias("mark"))
-    append_load(written, f"{target}_marks", load)
+    _write_mark(spark, target, col, load)
     return read_loads(spark, target)
 
 
