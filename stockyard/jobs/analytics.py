@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockyard.jobs.context import Run
 from stockyard.jobs.models import all_positions, company_rows, latest_positions, quote_history
-from stockyard.plans import broker_analytics, brokers, indicators, listings, market_analytics, quotes
+from stockyard.plans import broker_analytics, broker_groups as groups, brokers, companies, frontier, indicators, listings, market_analytics, price_paths, quotes, regimes
+from stockyard.plans.broker_reach import brokers_by_months, daily_brokers
+from stockyard.sinks.tables import append_newer, load_id
+from stockyard.sources.pages import parse_symbol_list
 
 
 def snapshots(run: Run) -> DataFrame:
@@ -141,3 +145,51 @@ def sentiment_direction_model(spark: SparkSession, landing: str) -> DataFrame:
 
     run = Run(spark, landing)
     return fit_and_score(labelled_examples(all_positions(run), snapshots(run)))
+
+
+def adjusted_price_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Closing prices comparable across bonus issues, rights issues and splits."""
+    return market_analytics.adjusted_price_history(snapshots(Run(spark, landing)))
+
+
+def return_regimes(spark: SparkSession, landing: str) -> DataFrame:
+    """Calm and turbulent periods of each stock."""
+    return regimes.return_regimes(snapshots(Run(spark, landing)))
+
+
+def similar_price_paths(spark: SparkSession, landing: str) -> DataFrame:
+    """The five stocks with the most similar price path for each stock."""
+    return price_paths.similar_price_paths(snapshots(Run(spark, landing)))
+
+
+def stocks_on_the_frontier(spark: SparkSession, landing: str) -> DataFrame:
+    """Stocks that no other beats in mean return, volatility and turnover together."""
+    return frontier.stocks_on_the_frontier(snapshots(Run(spark, landing)))
+
+
+def company_name_matches(spark: SparkSession, landing: str) -> DataFrame:
+    """Companies entered under different ids with nearly the same name."""
+    return companies.company_name_matches(Run(spark, landing).table("company_feed"))
+
+
+def broker_groups(spark: SparkSession, landing: str) -> DataFrame:
+    """Groups of brokers that buy the same stocks on the same dates more than chance would have it."""
+    return groups.broker_groups(brokers_buying_together(spark, landing))
+
+
+def missed_scrapes(spark: SparkSession, landing: str) -> DataFrame:
+    """Listed symbols without holdings on a scrape date."""
+    run = Run(spark, landing)
+    return brokers.missed_scrapes(parse_symbol_list(run.table("symbol_pages")), run.table("broker_holdings"))
+
+
+def distinct_brokers_any_period(spark: SparkSession, landing: str) -> DataFrame:
+    """Different brokers that bought, sold or did both in each stock, for every period of whole months.
+
+    The stored summary first takes all scrape dates but the latest, then that one; periods are answered from it.
+    """
+    run = Run(spark, landing)
+    target, summary = run.path("daily_brokers"), daily_brokers(all_positions(run))
+    latest = summary.select(F.max("scraped_date")).scalar()
+    append_newer(summary.where(F.col("scraped_date") < latest), target, "scraped_date", load_id(1))
+    return brokers_by_months(append_newer(summary, target, "scraped_date", load_id(2)))

@@ -616,6 +616,54 @@ flat AS (
   FROM items)
 SELECT page_id, fetched_at, CAST(generate_subscripts(kept, 1) AS INTEGER) AS position, unnest(kept) AS symbol FROM flat"""
 
+ADJUSTED_PRICE_HISTORY_SQL = f"""WITH {SNAPSHOTS},
+l AS (SELECT stock_symbol, trade_date, closing_price, previous_closing AS stated,
+             lag(closing_price) OVER (PARTITION BY stock_symbol ORDER BY trade_date) AS last_close FROM s),
+a AS (SELECT *, CASE WHEN stated > 0 AND last_close > 0 THEN CAST(stated AS DOUBLE) / CAST(last_close AS DOUBLE) ELSE 1 END AS adjustment FROM l)
+SELECT stock_symbol, trade_date, closing_price, adjustment,
+       closing_price * coalesce((SELECT product(b.adjustment) FROM a b WHERE b.stock_symbol = a.stock_symbol AND b.trade_date > a.trade_date), 1) AS adjusted_close
+FROM a"""
+
+DISTINCT_BROKERS_ANY_PERIOD_SQL = f"""WITH {positions(False)},
+p AS (SELECT symbol, broker_id, date_trunc('month', scraped_date) AS m, buy_qty > 0 AS b, sell_qty > 0 AS s FROM pos
+      WHERE broker_id IS NOT NULL AND scraped_date IS NOT NULL),
+months AS (SELECT unnest(generate_series((SELECT min(m) FROM p), (SELECT max(m) FROM p), INTERVAL 1 MONTH)) AS m),
+d AS (SELECT f.m AS from_month, t.m AS to_month, symbol, broker_id, bool_or(b) AS b, bool_or(s) AS s
+      FROM months f JOIN months t ON f.m <= t.m JOIN p ON p.m BETWEEN f.m AND t.m GROUP BY ALL)
+SELECT symbol, CAST(from_month AS DATE) AS from_month, CAST(to_month AS DATE) AS to_month, count(*) FILTER (b) AS buyers,
+       count(*) FILTER (s) AS sellers, count(*) FILTER (b AND s) AS both_sides
+FROM d GROUP BY ALL"""
+
+STOCKS_ON_THE_FRONTIER_SQL = f"""WITH {SNAPSHOTS},
+g AS (SELECT stock_symbol, {exact_mean("percent_change", 4, 6, "DECIMAL(24,6)")} AS avg_return_pct,
+             round(stddev_samp(CAST(percent_change AS DOUBLE)), 6) AS volatility_pct, CAST(sum(coalesce(amount, 0)) AS DECIMAL(32,4)) AS total_amount
+      FROM s WHERE percent_change IS NOT NULL GROUP BY stock_symbol HAVING count(*) > 1)
+SELECT * FROM g WHERE NOT EXISTS (
+  SELECT 1 FROM g o WHERE o.avg_return_pct >= g.avg_return_pct AND o.total_amount >= g.total_amount AND o.volatility_pct <= g.volatility_pct
+     AND (o.avg_return_pct > g.avg_return_pct OR o.total_amount > g.total_amount OR o.volatility_pct < g.volatility_pct))"""
+
+COMPANY_NAME_MATCHES_SQL = r"""WITH n AS (
+  SELECT company_id AS id, stock_symbol,
+         array_to_string(list_filter(regexp_split_to_array(lower(company_name), '[\s.]+'), lambda w: w NOT IN ('', 'ltd', 'limited')), ' ') AS name
+  FROM company_feed WHERE company_id IS NOT NULL),
+t AS (SELECT DISTINCT id, list_distinct(list_transform(generate_series(1, greatest(length(name) - 2, 1)), lambda i: substr(name, CAST(i AS INTEGER), 3))) AS seq
+      FROM n WHERE name <> ''),
+c AS (SELECT a.id AS a, b.id AS b, len(list_intersect(a.seq, b.seq)) AS both_have, len(a.seq) + len(b.seq) AS total
+      FROM t a JOIN t b ON a.id < b.id),
+m AS (SELECT a, b, max(both_have / (total - both_have)) AS similarity FROM c WHERE 10 * both_have >= 8 * (total - both_have) GROUP BY a, b)
+SELECT a AS company_id_a, b AS company_id_b, similarity,
+       EXISTS (SELECT 1 FROM n x JOIN n y ON x.stock_symbol = y.stock_symbol WHERE x.id = a AND y.id = b) AS shared_symbol
+FROM m"""
+
+MISSED_SCRAPES_SQL = f"""WITH lists AS (SELECT DISTINCT CAST(fetched_at AS DATE) AS fetched, symbol FROM ({INGEST_SYMBOL_PAGES_SQL})),
+h AS (SELECT DISTINCT symbol, CAST(TRY_CAST(scraped_at AS TIMESTAMP) AS DATE) AS d FROM broker_holdings WHERE TRY_CAST(scraped_at AS TIMESTAMP) IS NOT NULL),
+days AS (SELECT d, (SELECT max(fetched) FROM lists WHERE fetched <= d) AS fetched FROM (SELECT DISTINCT d FROM h)),
+gone AS (SELECT d, symbol, (SELECT max(h.d) FROM h WHERE h.symbol = lists.symbol AND h.d < days.d) AS last_d
+         FROM days JOIN lists USING (fetched) WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.symbol = lists.symbol AND h.d = days.d))
+SELECT d AS scraped_date, symbol, last_d AS last_scraped_date,
+       (SELECT count(*) FROM days x WHERE x.d <= gone.d AND (gone.last_d IS NULL OR x.d > gone.last_d)) AS missed_dates
+FROM gone"""
+
 # Queries whose expected rows the SQL above states exactly (no run timestamp in the output).
 EXACT = {
     "dim_company": DIM_COMPANY_SQL,

@@ -120,3 +120,26 @@ def broker_sentiment(positions: DataFrame) -> DataFrame:
     )
     joined = totals.join(leaders, ["scraped_date", "period_range", "symbol"], "left")
     return joined.select(*SENTIMENT_COLUMNS)
+
+
+def missed_scrapes(listed: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Symbols on the exchange's list of which a scrape date has no holdings, and since when they are missing.
+
+    ``listed`` has the symbols of each stored list with ``fetched_at``; a scrape date goes by the latest list
+    up to it. The dates form a table with one row per calendar day.
+    """
+    scraped = holdings.select("symbol", F.to_date(F.col("scraped_at").try_cast("timestamp_ntz")).alias("scraped_date")).where("scraped_date is not null").distinct()
+    lists = listed.select(F.to_date("fetched_at").alias("list_date"), "symbol").distinct()
+    days = scraped.select(F.col("scraped_date").alias("day")).distinct().withColumn("scrape", F.lit(1))
+    both = days.unionByName(lists.select(F.col("list_date").alias("day")).distinct().withColumn("scrape", F.lit(0)))
+    so_far = Window.orderBy("day", "scrape").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = both.withColumns({"list_date": F.max(F.when(F.col("scrape") == 0, F.col("day"))).over(so_far), "number": F.sum("scrape").over(so_far)})
+    dates = F.broadcast(numbered.where("scrape = 1").select(F.col("day").alias("scraped_date"), "list_date", "number"))
+    expected = lists.join(dates, "list_date").select("symbol", "scraped_date", "number", F.lit(False).alias("found"))
+    present = scraped.join(dates, "scraped_date").select("symbol", "scraped_date", "number", F.lit(True).alias("found"))
+    # One row per symbol and date: found, or expected and missing.
+    rows = expected.unionByName(present).groupBy("symbol", "scraped_date", "number").agg(F.max("found").alias("found"))
+    before = Window.partitionBy("symbol").orderBy("scraped_date").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.max(F.when(F.col("found"), F.struct("scraped_date", "number"))).over(before)
+    missing = rows.withColumn("last", last).where(~F.col("found"))
+    return missing.select("scraped_date", "symbol", F.col("last.scraped_date").alias("last_scraped_date"), (F.col("number") - F.coalesce("last.number", F.lit(0))).alias("missed_dates"))

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.operators.components import connected_components
 from stockyard.operators.dedup import dense_ids, keep_first
 from stockyard.operators.joins import not_in
 from stockyard.operators.quality import repeated_values
+from stockyard.operators.set_similarity import similar_sets
 from stockyard.schemas import COMPANY_COLUMNS
 
 
@@ -93,3 +95,37 @@ def company_identities(raw: DataFrame) -> DataFrame:
         )
         .drop("__company")
     )
+
+
+def prepared_name(name: Column) -> Column:
+    """A company name in lower case, without dots, extra blanks and the words for a limited company."""
+    words = F.filter(F.split(F.lower(name), r"[\s.]+"), lambda w: ~w.isin("", "ltd", "limited"))
+    return F.array_join(words, " ")
+
+
+def name_sequences(name: Column) -> Column:
+    """The different three-character sequences of a name, sorted; a shorter name is its own only one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(name) - 2, F.lit(1)))
+    return F.array_sort(F.array_distinct(F.transform(starts, lambda i: F.substr(name, i, F.lit(3)))))
+
+
+def company_name_matches(raw: DataFrame, share: Decimal = Decimal("0.8")) -> DataFrame:
+    """Pairs of company ids with nearly the same name: at least ``share`` of the sequences of both in common.
+
+    Names with the same sequences are compared once, whatever number of ids they have.
+    """
+    name = prepared_name(F.col("company_name"))
+    ids = raw.where(F.col("company_id").isNotNull()).select(F.col("company_id").cast("bigint").alias("id"), name.alias("name"), "stock_symbol")
+    named = ids.where("name != ''").select("id", name_sequences(F.col("name")).alias("set")).distinct()
+    sets = named.select("set").distinct()
+    equal = sets.select(F.col("set").alias("a"), F.col("set").alias("b"), F.lit(1.0).alias("similarity"))
+    pairs = similar_sets(sets, "set", share).unionByName(equal)
+    left, right = named.toDF("id_a", "a"), named.toDF("id_b", "b")
+    found = pairs.join(left, "a").join(right, "b").where("id_a != id_b")
+    smaller, greater = F.least("id_a", "id_b"), F.greatest("id_a", "id_b")
+    best = found.groupBy(smaller.alias("company_id_a"), greater.alias("company_id_b")).agg(F.max("similarity").alias("similarity"))
+    symbols = ids.where(F.col("stock_symbol").isNotNull()).select("id", "stock_symbol").distinct()
+    listed = symbols.toDF("company_id_a", "symbol").join(best, "company_id_a").join(symbols.toDF("company_id_b", "symbol"), ["company_id_b", "symbol"])
+    shared = listed.select("company_id_a", "company_id_b", F.lit(True).alias("shared")).distinct()
+    keys = ["company_id_a", "company_id_b"]
+    return best.join(shared, keys, "left").select(*keys, "similarity", F.coalesce("shared", F.lit(False)).alias("shared_symbol"))

@@ -141,3 +141,18 @@ def stock_market_beta(snapshots: DataFrame) -> DataFrame:
         (F.round(F.col("mean_r") - F.col("b") * F.col("mean_m"), 6) + 0.0).alias("alpha_pct"),
         F.round("r2", 6).alias("r_squared"),
     )
+
+
+def adjusted_price_history(snapshots: DataFrame) -> DataFrame:
+    """Closing prices made comparable across bonus issues, rights issues and splits.
+
+    On the day one takes effect, the stated previous close is no longer the last closing price; their ratio
+    is the adjustment, and all earlier prices are multiplied by it.
+    """
+    days = Window.partitionBy("stock_symbol").orderBy("trade_date")
+    stated, last = F.col("previous_closing"), F.lag("closing_price").over(days)
+    ratio = F.when((stated > 0) & (last > 0), stated.cast("double") / last.cast("double")).otherwise(1.0)
+    rows = snapshots.select("stock_symbol", "trade_date", "closing_price", ratio.alias("adjustment"))
+    later = Window.partitionBy("stock_symbol").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    factor = F.coalesce(F.product("adjustment").over(later), F.lit(1.0))
+    return rows.withColumn("adjusted_close", F.col("closing_price").cast("double") * factor)

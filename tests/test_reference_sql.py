@@ -57,6 +57,11 @@ CASES = [
     ("brokers_buying_together", analytics.brokers_buying_together, reference_sql.BROKERS_BUYING_TOGETHER_SQL),
     ("quote_revisions", models.quote_revisions, reference_sql.QUOTE_REVISIONS_SQL),
     ("export_quotes_by_day_counts", ingest.export_quotes_by_day_counts, reference_sql.EXPORT_QUOTES_BY_DAY_COUNTS_SQL),
+    ("adjusted_price_history", analytics.adjusted_price_history, reference_sql.ADJUSTED_PRICE_HISTORY_SQL),
+    ("distinct_brokers_any_period", analytics.distinct_brokers_any_period, reference_sql.DISTINCT_BROKERS_ANY_PERIOD_SQL),
+    ("stocks_on_the_frontier", analytics.stocks_on_the_frontier, reference_sql.STOCKS_ON_THE_FRONTIER_SQL),
+    ("company_name_matches", analytics.company_name_matches, reference_sql.COMPANY_NAME_MATCHES_SQL),
+    ("missed_scrapes", analytics.missed_scrapes, reference_sql.MISSED_SCRAPES_SQL),
 ]
 
 
