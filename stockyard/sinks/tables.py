@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators.dedup import keep_first
-from stockyard.session import path_exists
 from stockyard.storage import made, move, names_in, publish, read_text, remove_made
 
 LOAD_COL = "load"
@@ -30,12 +29,19 @@ VERSION_COL = "v"
 
 
 def replace_table(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
-    """Rebuild the table at ``path`` from ``df`` and return it read back."""
+    """Rebuild the table at ``path`` from ``df`` and return it read back.
+
+    The new rows are a new version; until it is complete, and after a stopped rebuild, ``read_version`` gives
+    the old ones. The version before it stays for those who still read it, older ones of this process go.
+    """
+    spark = df.sparkSession
+    last = _latest_version(spark, path) or 0
     w = df.write.mode("overwrite")
     if compression:
         w = w.option("compression", compression)
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    w.parquet(made(f"{path}/{VERSION_COL}={last + 1}"))
+    remove_made(spark, f"{path}/{VERSION_COL}={last - 1}")
+    return read_version(spark, path)
 
 
 def load_id(n: int) -> str:
@@ -138,27 +144,20 @@ def append_newer(new: DataFrame, target: str, col: str, load: str) -> DataFrame:
 
 
 def _latest_version(spark: SparkSession, target: str) -> int | None:
-    if not path_exists(spark, target):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(target)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith(f"{VERSION_COL}=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-        ):
-            versions.append(int(name.split("=", 1)[1]))
-    return max(versions) if versions else None
+    complete = names_in(spark, target, f"{VERSION_COL}=*/_SUCCESS")
+    return max((int(name.split("/")[0].split("=")[1]) for name in complete), default=None)
 
 
-def read_version(spark: SparkSession, target: str) -> DataFrame | None:
-    """The latest complete version of a merged table; None if there is none."""
+def version_folder(spark: SparkSession, target: str) -> str | None:
+    """The folder with the latest complete version of a table; None if there is none."""
     v = _latest_version(spark, target)
-    if v is None:
-        return None
-    return spark.read.parquet(f"{target}/{VERSION_COL}={v}")
+    return None if v is None else f"{target}/{VERSION_COL}={v}"
+
+
+def read_version(spark: SparkSession, target: str) -> DataFrame | None:
+    """The latest complete version of a rebuilt or merged table; None if there is none."""
+    folder = version_folder(spark, target)
+    return None if folder is None else spark.read.parquet(folder)
 
 
 def merge_by_key(
