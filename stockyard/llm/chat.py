@@ -30,19 +30,31 @@ NAMES = {
     "tool": ("tool", "function", "observation", "ipython"),
 }
 _ROLE_OF = {name: ROLES.index(role) for role, names in NAMES.items() for name in names}
-_MARKER = re.compile(
-    r"^\s*(?:<\|(?:im_start|start_header_id)?\|?>?\s*|\#{1,4}\s*|\*{1,2}|\[|<)?(" + "|".join(sorted(_ROLE_OF, key=len, reverse=True)) + r")(?:\s*(?:\|>|<\|end_header_id\|>|\*{0,2}\s*:\s*\*{0,2}|\]\s*:?|>)\s*|\s*$)",
+_ANY_NAME = "(" + "|".join(sorted(_ROLE_OF, key=len, reverse=True)) + ")"
+#: A name set off as chat templates do it, alone on its line or before the text.
+_TEMPLATE = re.compile(
+    r"^\s*(?:<\|(?:im_start\||start_header_id\|)?>?|#{1,4}\s|\*{1,2}|\[|<)\s*" + _ANY_NAME + r"(?:\s*(?:\|>|<\|end_header_id\|>|\*{0,2}\s*:\s*\*{0,2}|\*{1,2}\s*:|\]\s*:?|>)\s*|\s*$)",
     re.IGNORECASE,
 )
+#: A name and a colon, which ordinary text can hold as well.
+_PLAIN = re.compile(r"^\s*" + _ANY_NAME + r"\s*:\s*", re.IGNORECASE)
+#: What could be taken for a marker of ``rendered``.
+_FORGED = re.compile(r"<(\\*)\|")
 #: Marked lines count this much for their role, against 1 in all for the others.
 TRUST = 1000.0
 FORMS = 48
 
 
-def split_marker(line: str) -> tuple[int, str]:
-    """(role number or -1, text without the marker) of a line."""
-    found = _MARKER.match(line)
-    return (_ROLE_OF[found[1].lower()], line[found.end() :]) if found else (-1, line)
+def split_markers(lines: list[str]) -> list[tuple[int, str]]:
+    """(role number or -1, text without the marker) of each line of a row whose role is not known.
+
+    A name with a colon is a marker where the row begins, or where the row uses such names for several
+    roles; otherwise it is text, as is a name alone on a line without template signs.
+    """
+    plain = [_PLAIN.match(line) for line in lines]
+    several = len({_ROLE_OF[m[1].lower()] for m in plain if m}) > 1
+    found = [_TEMPLATE.match(line) or (m if several or i == 0 else None) for i, (line, m) in enumerate(zip(lines, plain, strict=True))]
+    return [(_ROLE_OF[m[1].lower()], line[m.end() :]) if m else (-1, line) for m, line in zip(found, lines, strict=True)]
 
 
 def line_form(text: str, first: bool) -> int:
@@ -53,13 +65,11 @@ def line_form(text: str, first: bool) -> int:
 
 
 def _lines(text: str | None, role: str | None) -> list[tuple[int, int, str]]:
-    """(marked role or -1, form, text) of each line of a row; the role cell marks the first line."""
+    """(marked role or -1, form, text) of each line of a row. All lines of a row with a role are its speaker's."""
     known = _ROLE_OF.get((role or "").strip().lower(), -1)
-    out = []
-    for i, line in enumerate((text or "").split("\n")):
-        marked, rest = split_marker(line)
-        out.append((marked if marked >= 0 else known if i == 0 else -1, line_form(rest, i == 0), rest))
-    return out
+    lines = (text or "").split("\n")
+    marked = [(known, line) for line in lines] if known >= 0 else split_markers(lines)
+    return [(speaker, line_form(rest, i == 0), rest) for i, (speaker, rest) in enumerate(marked)]
 
 
 class RoleModel:
@@ -108,6 +118,11 @@ class RoleModel:
         return out[::-1]
 
 
+def rendered(role: str, text: str) -> str:
+    """A turn between its markers. Text like a marker gets a backslash more between ``<`` and ``|``, so it cannot pass for one."""
+    return f"<|{role}|>\n{_FORGED.sub(r'<\1\\|', text)}\n<|end|>"
+
+
 def _transcripts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[object, list]]:
     """(transcript, its rows) in the order of a sorted partition; NULL ids are one transcript."""
     rows = (r for b in batches for r in b.astype(object).where(b.notna(), None).itertuples(index=False))
@@ -154,8 +169,8 @@ def format_transcripts(
     """(conversation, turn, part, role, text, rendered): canonical turns of every row.
 
     Lines in a row that belong to one speaker make one part, numbered from 0. ``rendered`` is the
-    part as ``<|role|>`` on a line of its own, the text and ``<|end|>``. A NULL or unknown role is
-    recovered from the text around it; a NULL text is an empty line. Rows with equal turns keep the
+    part as ``<|role|>`` on a line of its own, the text and ``<|end|>``. A row with a known role is one part
+    and keeps its text as it is. A NULL or unknown role is recovered from speaker markers and the turns around it; a NULL text is an empty line. Rows with equal turns keep the
     order of their text; repeated rows are all kept; NULL turns come first. Other columns are ignored.
     """
     kinds = [transcripts.schema[c].dataType.simpleString() for c in (conversation, turn)]
@@ -190,7 +205,7 @@ def format_transcripts(
             for n, lines in groupby(zip(roles, texts, strict=True), key=lambda x: x[1][0]):
                 for part, (said_by, said) in enumerate(groupby(lines, key=lambda x: x[0])):
                     spoken = "\n".join(t for _, (_, t) in said).strip()
-                    out.append((own[n].conv, own[n].turn, part, ROLES[said_by], spoken, f"<|{ROLES[said_by]}|>\n{spoken}\n<|end|>"))
+                    out.append((own[n].conv, own[n].turn, part, ROLES[said_by], spoken, rendered(ROLES[said_by], spoken)))
             if len(out) > 5000:
                 yield _table(out)
                 out = []

@@ -3,6 +3,7 @@
 The network sees each word through two inputs, learned from a bounded sample of labelled texts: how
 much more often the word itself occurs in toxic texts, and how much more often its character
 sequences do, which also covers spellings never seen before. A text is as toxic as its worst window.
+Texts are read whole, in training as in scoring, some windows at a time.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from __future__ import annotations
 import re
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from math import log
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.llm import recurrent
@@ -26,13 +27,14 @@ WINDOW = 32
 STRIDE = 16
 #: Labelled texts of each class that training reads at most.
 SAMPLE = 1500
-#: Characters of a training text that are read at most; scoring reads whole texts.
-TRAINING_CHARACTERS = 20_000
 WORD = re.compile(r"[^\W_]+")
-#: Characters of a word at most. Longer runs hold several words, so they are read as overlapping parts
-#: of ``PART`` characters, one every ``PART_STEP``: about as long as a word, so that each weighs like one.
-LONGEST_WORD = 40
+#: Every run of letters and digits is read as overlapping parts of up to ``PART`` characters, one every
+#: ``PART_STEP``, since it can hold several words. A run no longer than that is its own only part.
 PART, PART_STEP = 12, 4
+#: Characters of a text that are split into words at a time, up to the next blank.
+SLICE = 1 << 18
+#: Words whose windows are held at a time.
+HELD = 256 * STRIDE
 _REMEMBERED = 500_000
 
 
@@ -63,14 +65,10 @@ class WordInputs:
     rows: array = field(default_factory=lambda: array("f"), repr=False)
 
     @classmethod
-    def learned(cls, toxic: Counter[str], clean: Counter[str], toxics: int, cleans: int) -> WordInputs:
-        """From the number of toxic and of clean texts with each word, and the number of texts of each kind."""
-        pieces = Counter(), Counter()
-        for found, words in zip(pieces, (toxic, clean), strict=True):
-            for word, texts in words.items():
-                for piece in _pieces(word):
-                    found[piece] += texts
-        return cls(_leaning(toxic, clean, toxics, cleans), _leaning(*pieces, toxics, cleans))
+    def learned(cls, counts: dict[tuple[int, int, bool], Counter[str]], sizes: Counter[tuple[int, int]], halves: tuple[int, ...]) -> WordInputs:
+        """From the texts of some halves with each word and each piece, and the number of texts, by half and label."""
+        texts = [max(sum(sizes[half, label] for half in halves), 1) for label in (1, 0)]
+        return cls(*(_leaning(*(sum((counts[half, label, piece] for half in halves), Counter()) for label in (1, 0)), *texts) for piece in (False, True)))
 
     def __call__(self, words: list[str]) -> np.ndarray:
         """(words, 3) inputs: the word, its strongest piece and the mean of its pieces."""
@@ -105,61 +103,143 @@ class ToxicityModel:
     #: Factors of the worst window's logit and of the logarithm of the number of windows, and the offset.
     scale: np.ndarray
 
-    def worst(self, texts: list[np.ndarray]) -> np.ndarray:
-        """(worst logit, log number of windows, 1) of each text, given as inputs."""
-        found = np.ones((len(texts), 3))
-        batch, start, held = [], 0, 0
+    def worst(self, texts: Iterable[str | None], inputs: WordInputs | None = None) -> np.ndarray:
+        """(worst logit, log number of windows, 1) of each text."""
+        found, batch, own = [], [], []
         for i, text in enumerate(texts):
-            batch.append(_windows(text))
-            held += batch[-1][0].shape[1]
-            if held >= 2048 or i == len(texts) - 1:
-                logit = recurrent.logits(np.concatenate([b[0] for b in batch], axis=1), np.concatenate([b[1] for b in batch], axis=1), self.weights)
-                sizes = np.array([b[0].shape[1] for b in batch])
-                found[start : i + 1, 0] = np.maximum.reduceat(logit, np.cumsum(sizes) - sizes)
-                found[start : i + 1, 1] = np.log(sizes)
-                batch, start, held = [], i + 1, 0
-        return found
-
-    def score(self, texts: pd.Series) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.worst([self.inputs(_words(t)) for t in texts]) @ self.scale, -30, 30)))
-
-
-def _words(text: str | None) -> list[str]:
-    """Lower-case words; an unbroken run too long for a word gives its overlapping parts."""
-    words = []
-    for run in WORD.findall((text or "").lower()):
-        words += [run] if len(run) <= LONGEST_WORD else [run[i : i + PART] for i in range(0, len(run) - PART + PART_STEP, PART_STEP)]
-    return words
+            found.append([-np.inf, 0.0, 1.0])
+            for part in _blocks(inputs or self.inputs, text):
+                batch.append(_windows(part))
+                own.append(np.full(batch[-1][0].shape[1], i))
+                if sum(map(len, own)) >= 2048:
+                    self._read(found, batch, own)
+                    batch, own = [], []
+        if own:
+            self._read(found, batch, own)
+        rows = np.array(found).reshape(-1, 3)
+        rows[:, 1] = np.log(rows[:, 1])
+        return rows
+
+    def _read(self, found: list[list[float]], batch: list[tuple[np.ndarray, np.ndarray]], own: list[np.ndarray]) -> None:
+        logit = recurrent.logits(np.concatenate([b[0] for b in batch], axis=1), np.concatenate([b[1] for b in batch], axis=1), self.weights)
+        at = 0
+        for part in own:
+            row = found[part[0]]
+            row[0], row[1] = max(row[0], float(logit[at : at + len(part)].max())), row[1] + len(part)
+            at += len(part)
+
+    def score(self, texts: Iterable[str | None]) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.worst(texts) @ self.scale, -30, 30)))
+
+
+def _words(text: str | None) -> Iterator[list[str]]:
+    """The lower-case words of a text, some at a time."""
+    text, start = text or "", 0
+    while start < len(text):
+        blank = text.find(" ", start + SLICE)
+        end = len(text) if blank < 0 else blank
+        words = []
+        for run in WORD.findall(text[start:end].lower()):
+            words += [run] if len(run) <= PART else [run[i : i + PART] for i in range(0, len(run) - PART + PART_STEP, PART_STEP)]
+        yield words
+        start = end
+
+
+def _blocks(inputs: WordInputs, text: str | None) -> Iterator[np.ndarray]:
+    """Inputs of a text's words, at most ``HELD`` new ones at a time; the windows of all blocks are those of the text."""
+    held: list[str] = []
+    for words in _words(text):
+        held += words
+        start = 0
+        while len(held) - start > HELD + WINDOW:
+            yield inputs(held[start : start + HELD + WINDOW - STRIDE])
+            start += HELD
+        held = held[start:]
+    yield inputs(held)
+
+
+def _word_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The number of texts with each word, by half and label."""
+    found: dict[tuple[int, int], Counter[str]] = {}
+    for batch in batches:
+        for half, label, text in zip(batch["half"], batch["label"], batch["text"], strict=True):
+            found.setdefault((half, label), Counter()).update(set().union(*_words(text)))
+    for (half, label), words in found.items():
+        yield pd.DataFrame({"half": half, "label": label, "piece": False, "item": list(words), "texts": list(words.values())})
+
+
+def _with_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The words given and their character sequences, each sequence with the texts of all its words."""
+    for batch in batches:
+        yield batch
+        for (half, label), words in batch.groupby(["half", "label"]):
+            pieces: Counter[str] = Counter()
+            for word, texts in zip(words["item"], words["texts"].tolist(), strict=True):
+                for piece in _pieces(word):
+                    pieces[piece] += texts
+            yield pd.DataFrame({"half": half, "label": label, "piece": True, "item": list(pieces), "texts": list(pieces.values())})
+
+
+def _examples(inputs: list[WordInputs]):
+    def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The window of each text with the strongest input and, of clean texts, one more at random."""
+        for batch in batches:
+            rows = []
+            for number, half, label, text in zip(batch["number"], batch["half"], batch["label"], batch["text"], strict=True):
+                rng, total, worst, other = np.random.default_rng(int(number)), 0, (-np.inf, -1), (0, -1)
+                for part in _blocks(inputs[half], text):
+                    windows, filled = _windows(part)
+                    strongest = windows.max(axis=2).max(axis=0)
+                    best, count = int(strongest.argmax()), windows.shape[1]
+                    if strongest[best] > worst[0]:
+                        worst = (strongest[best], total + best, windows[:, best], filled[:, best])
+                    # Each window of the text is kept with the same chance.
+                    if rng.random() < count / (total + count):
+                        at = int(rng.integers(count))
+                        other = (0, total + at, windows[:, at], filled[:, at])
+                    total += count
+                kept = (worst,) if label or worst[1] == other[1] else (worst, other)
+                rows += [(number, label, x.astype(np.float32).tobytes(), f.tobytes()) for _, _, x, f in kept]
+            yield pd.DataFrame(rows, columns=["number", "label", "x", "filled"])
+
+    return examples
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel | None:
-    """A model from at most ``SAMPLE`` labelled texts of each class; None without texts of both classes."""
-    rows, share = labelled_sample(docs, labels, key, text, label, SAMPLE, TRAINING_CHARACTERS)
-    toxic = rows["label"].to_numpy(bool)
-    if toxic.all() or not toxic.any():
+    """A model from at most ``SAMPLE`` labelled texts of each class; None without texts of both classes.
+
+    The texts are read in Spark. What comes back are the words and sequences found in several of them and at
+    most two windows of each.
+    """
+    sample, share = labelled_sample(docs, labels, key, text, label, SAMPLE)
+    sizes = Counter({(r.half, r.label): r["count"] for r in sample.groupBy("half", "label").count().collect()})
+    if len({kind for _, kind in sizes}) < 2:
         return None
-    texts = [_words(t) for t in rows["text"]]
+    columns = "half int, label int, piece boolean, item string, texts long"
+    group = ["half", "label", "piece", "item"]
+    words = sample.mapInPandas(_word_texts, columns).groupBy(group).agg(F.sum("texts").alias("texts"))
+    items = words.mapInPandas(_with_pieces, columns).groupBy(group).agg(F.sum("texts").alias("texts"))
+    # An item of a single text teaches nothing about others.
+    several = F.sum("texts").over(Window.partitionBy("piece", "item")) > 1
+    counts = {(half, kind, piece): Counter() for half in (0, 1) for kind in (0, 1) for piece in (False, True)}
+    for r in items.withColumn("several", several).where("several").toPandas().itertuples():
+        counts[r.half, r.label, r.piece][r.item] = r.texts
     # Each half is read with inputs learned from the other, as unseen texts will be.
-    half = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % 2
-    words = {(h, kind): Counter() for h in (0, 1) for kind in (False, True)}
-    for own, h, kind in zip(texts, half, toxic, strict=True):
-        words[int(h), bool(kind)].update(set(own))
-    size = {k: max(int(((half == k[0]) & (toxic == k[1])).sum()), 1) for k in words}
-    other = [WordInputs.learned(words[1 - h, True], words[1 - h, False], size[1 - h, True], size[1 - h, False]) for h in (0, 1)]
-    read = [other[h](own) for own, h in zip(texts, half, strict=True)]
-    inputs = WordInputs.learned(words[0, True] + words[1, True], words[0, False] + words[1, False], int(toxic.sum()), int((~toxic).sum()))
-    x, filled, target = [], [], []
-    rng = np.random.default_rng(0)
-    for own, label_ in zip(read, toxic, strict=True):
-        windows, held = _windows(own)
-        worst = int(windows.max(axis=2).max(axis=0).argmax())
-        for i in {worst} if label_ else {worst, int(rng.integers(windows.shape[1]))}:
-            x.append(windows[:, i])
-            filled.append(held[:, i])
-            target.append(label_)
-    weights = recurrent.train(np.stack(x, axis=1), np.stack(filled, axis=1), np.array(target, np.float32))
-    model = ToxicityModel(inputs, weights, np.array([1.0, 0.0, 0.0]))
-    return ToxicityModel(inputs, weights, _scale(model.worst(read), toxic, share))
+    other = [WordInputs.learned(counts, sizes, (1 - half,)) for half in (0, 1)]
+    found = sample.select("number", "half", "label", "text").mapInPandas(_examples(other), "number int, label int, x binary, filled binary")
+    rows = found.toPandas().sort_values(["number", "label", "x"], ignore_index=True)
+    x = np.stack([np.frombuffer(b, np.float32).reshape(WINDOW, -1) for b in rows["x"]], axis=1)
+    filled = np.stack([np.frombuffer(b, bool) for b in rows["filled"]], axis=1)
+    weights = recurrent.train(x, filled, rows["label"].to_numpy(np.float32))
+    model = ToxicityModel(WordInputs.learned(counts, sizes, (0, 1)), weights, np.array([1.0, 0.0, 0.0]))
+
+    def worst(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for half, own in batch.groupby("half"):
+                yield pd.DataFrame(model.worst(own["text"], other[half]), columns=["logit", "windows", "one"]).assign(label=own["label"].to_numpy())
+
+    read = sample.mapInPandas(worst, "logit double, windows double, one double, label int").toPandas().sort_values(["label", "logit", "windows"])
+    return ToxicityModel(model.inputs, weights, _scale(read[["logit", "windows", "one"]].to_numpy(), read["label"].to_numpy(bool), share))
 
 
 def _scale(found: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
