@@ -65,7 +65,7 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_file: str
     """Tokens of each document, whether they exceed a context of ``limit``, and how much of the text fits it."""
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = _documents(spark, folder).select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    counted = prefix_token_counts(docs, file, budget=limit)
+    counted = prefix_token_counts(docs, file, budget=limit, steps=False)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "fits")
 
 

@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -24,12 +25,16 @@ from stockyard.llm.common import spread
 
 #: Runs without Unicode white space.
 CHUNK = re.compile(r"[^\t-\r \x85\xa0  -     　]+")
-#: How the tokenizer splits lower-case ASCII text without white space.
-ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: Texts of printable ASCII and Western European letters, which are split without the tokenizer's help.
+PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+#: How the tokenizer splits them, once in lower case.
+PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
 #: Entries a worker keeps per table before it starts the table afresh.
 REMEMBERED = 400_000
+#: Pairs of tokens a worker keeps. They come up again in new words, so there is room for more of them.
+PAIRS = 3_000_000
 #: Longer prefixes are counted but not remembered.
-SHARED_PREFIX = 24
+SHARED_PREFIX = 6
 END = "</w>"
 
 
@@ -45,16 +50,23 @@ class PrefixCounter:
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.parts = {a + b: (a, b) for a, b in reversed(self.ranks)}
         self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
-        self.vocab = set(model["vocab"])
-        #: The longest token that ends with each pair of characters.
-        self.longest: dict[str, int] = {}
-        for token in self.vocab:
-            plain = token.removesuffix(END)
-            self.longest[plain[-2:]] = max(len(plain), self.longest.get(plain[-2:], 1))
+        #: All tokens, read from their last character to their first. Under "" a node has the token that
+        #: begins there and the one that also ends its word.
+        self.backwards: dict = {}
+        for token in model["vocab"]:
+            plain, node = token.removesuffix(END), self.backwards
+            for character in reversed(plain):
+                node = node.setdefault(character, {})
+            node.setdefault("", [None, None])[token != plain] = token
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.apart: dict[tuple[str, str], bool] = {}
-        self.prefixes: dict[str, tuple[int, str, int]] = {}
+        #: Whether a token stays apart from the one before it, by the one before.
+        self.apart: dict[str, dict[str, bool]] = {}
+        self.tested = 0
+        #: What was counted up to the end of each short prefix.
+        self.prefixes: dict[str, tuple[tuple[int, str, int], ...]] = {"": ((0, "", 0),)}
+        #: The byte symbols of each non-ASCII letter of plain texts.
+        self.letters = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100) if c != 0xF7}
         self.words: dict[str, tuple[int, bytes]] = {}
         self.chunks: dict[str, tuple[int, bytes]] = {}
 
@@ -84,14 +96,12 @@ class PrefixCounter:
 
     def _follows(self, before: str, token: str) -> bool:
         """Whether ``token`` stays a token of its own after ``before`` ('' at the start of a word)."""
-        known = self.apart.get((before, token))
-        if known is not None:
-            return known
-        if len(self.apart) > 2 * REMEMBERED:
+        if self.tested > PAIRS:
             self.apart.clear()
+            self.tested = 0
         if not before:
             apart = self._merged(self._symbols(token)) == [token]
-        elif not self._follows("", token):
+        elif not self._stands(token):
             apart = False
         else:
             for key, side in ((before, 1), (token, 0)):
@@ -111,28 +121,46 @@ class PrefixCounter:
                     i += 1
                 else:
                     j += 1
-        self.apart[before, token] = apart
+        self.apart.setdefault(before, {})[token] = apart
+        self.tested += 1
         return apart
 
+    def _stands(self, token: str) -> bool:
+        """Whether the text of ``token`` alone gives that token."""
+        known = self.apart.get("", {}).get(token)
+        return self._follows("", token) if known is None else known
+
     def _word(self, word: str) -> list[int]:
         """Tokens of each prefix of a word given in the tokenizer's byte symbols, each taken as a whole word."""
         known = min(len(word), SHARED_PREFIX)
-        while known and word[:known] not in self.prefixes:
+        while (counted := self.prefixes.get(word[:known])) is None:
             known -= 1
-        rows = [(0, "", 0)] + [self.prefixes[word[:i]] for i in range(1, known + 1)]
+        rows = list(counted)
+        apart, nothing = self.apart, {}
         for i in range(known + 1, len(word) + 1):
+            # Only tokens that end here, the longest last.
+            node, at, ending = self.backwards, i, []
+            while at and (node := node.get(word[at - 1])):
+                at -= 1
+                if "" in node:
+                    ending.append((at, node[""]))
             count, last, whole = 0, "", 0
-            for size in range(min(i, self.longest.get(word[max(i - 2, 0) : i], 1)), 0, -1):
-                token, (tokens, before, _) = word[i - size : i], rows[i - size]
-                if not last and token in self.vocab and self._follows(before, token):
-                    count, last = tokens + 1, token
-                if not whole and token + END in self.vocab and self._follows(before, token + END):
-                    whole = tokens + 1
+            for at, (token, final) in reversed(ending):
+                tokens, before, _ = rows[at]
+                near = apart.get(before, nothing)
+                if token and not last:
+                    stays = near.get(token)
+                    if self._follows(before, token) if stays is None else stays:
+                        count, last = tokens + 1, token
+                if final and not whole:
+                    stays = near.get(final)
+                    if self._follows(before, final) if stays is None else stays:
+                        whole = tokens + 1
                 if last and whole:
                     break
             rows.append((count, last, whole))
             if i <= SHARED_PREFIX:
-                self.prefixes[word[:i]] = rows[-1]
+                self.prefixes[word[:i]] = tuple(rows)
         return [whole for _, _, whole in rows[1:]]
 
     def _encoded(self, text: str) -> int:
@@ -149,8 +177,9 @@ class PrefixCounter:
                 elif part:
                     counts += [done + c for c in np.cumsum(np.frombuffer(self._chunk(part)[1], np.int8)).tolist()]
             return counts[-1], np.diff(counts, prepend=0).astype(np.int8).tobytes()
-        if chunk.isascii() and chunk.isprintable():
-            words = [(w, w) for w in ASCII_WORDS.findall(chunk.lower())]
+        if PLAIN.fullmatch(chunk):
+            words = PLAIN_WORDS.findall(chunk.lower())
+            words = [(w, w) for w in words] if chunk.isascii() else [(w.translate(self.letters), w) for w in words]
         else:
             normal = self.tokenizer.normalizer.normalize_str(chunk)
             words = [(s, normal[i:j]) for s, (i, j) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
@@ -164,8 +193,8 @@ class PrefixCounter:
         else:
             counts = self._word(symbols)
             if len(symbols) > len(word):
-                ends = np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in word]) - 1
-                counts = [counts[e] for e in ends]
+                ends = accumulate(1 if c < "\x80" else len(c.encode("utf-8", "surrogatepass")) for c in word)
+                counts = [counts[e - 1] for e in ends]
         found = self.words[symbols] = counts[-1], bytes([b - a & 255 for a, b in zip([0, *counts], counts, strict=False)])
         return found
 
@@ -179,7 +208,7 @@ class PrefixCounter:
             if len(table) > REMEMBERED:
                 table.clear()
         if len(self.prefixes) > 2 * REMEMBERED:
-            self.prefixes.clear()
+            self.prefixes = {"": self.prefixes[""]}
         found, total = [], 0
         for chunk in CHUNK.findall(text or ""):
             known = self.chunks.get(chunk)
@@ -211,8 +240,8 @@ def longest_within(steps: bytes, budget: int) -> int:
     return int(fits[-1]) + 1 if len(fits) else 0
 
 
-def prefix_token_counts(docs: DataFrame, tokenizer_file: str, text: str = "text", budget: int = 2048) -> DataFrame:
-    """``docs`` with n_tokens, prefix_steps and fits.
+def prefix_token_counts(docs: DataFrame, tokenizer_file: str, text: str = "text", budget: int = 2048, steps: bool = True) -> DataFrame:
+    """``docs`` with n_tokens, fits and, if ``steps``, prefix_steps.
 
     ``prefix_steps`` holds one signed byte per character of the normalised text, the change of the
     token count; ``tokens_before`` and ``longest_within`` read it. ``fits`` is the length of the
@@ -222,11 +251,14 @@ def prefix_token_counts(docs: DataFrame, tokenizer_file: str, text: str = "text"
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
-    @F.pandas_udf("n_tokens long, prefix_steps binary, fits long")
+    names = ["n_tokens", "fits", *["prefix_steps"] * steps]
+
+    @F.pandas_udf("n_tokens long, fits long" + ", prefix_steps binary" * steps)
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for texts in batches:
             rows = [_counter(definition).steps(t) for t in texts]
-            yield pd.DataFrame({"n_tokens": [n for n, _ in rows], "prefix_steps": [s for _, s in rows], "fits": [longest_within(s, budget) if n > budget else len(s) for n, s in rows]})
+            fits = [longest_within(s, budget) if n > budget else len(s) for n, s in rows]
+            yield pd.DataFrame({"n_tokens": [n for n, _ in rows], "fits": fits, "prefix_steps": [s for _, s in rows]})[names]
 
-    return spread(docs, counted(text), ["n_tokens", "prefix_steps", "fits"])
+    return spread(docs, counted(text), names)
