@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.jobs.context import Run
-from stockyard.plans.replay import rows_by_run
+from stockyard.jobs.streams import merge_polls
+from stockyard.plans.replay import latest_fetch_per_key, rows_by_run, typed_with_fetch
 from stockyard.sinks.compaction import compact_loads
+from stockyard.sinks.day_merges import read_days
+from stockyard.sinks.indicator_store import all_indicators, read_indicators, refresh_indicators
 from stockyard.sinks.quote_versions import merge_versions, polled_quotes, read_versions, with_validity
 from stockyard.sinks.tables import LOAD_COL, append_loads, read_loads
 from stockyard.streaming.price_alerts import read_alerts, start_alert_stream
@@ -42,3 +45,26 @@ def price_alerts_stream(spark: SparkSession, landing: str, warehouse: str | None
     target = run.path("price_alerts")
     start_alert_stream(spark, f"{landing.rstrip('/')}/quote_feed.parquet", run.path("alert_history"), target, run.path("alert_checkpoint")).awaitTermination()
     return read_alerts(spark, target)
+
+
+def refresh_indicators_after_corrections(spark: SparkSession, landing: str, warehouse: str | None = None, singly: int = 2) -> DataFrame:
+    """Stored rolling price and volume indicators, kept true to quotes that later polls correct.
+
+    Polls newer than those merged are taken in the order they were fetched: the last ``singly`` of them one by
+    one, those before together, which gives the same rows.
+    """
+    run = Run(spark, landing, warehouse)
+    history, target = run.path("corrected_quotes"), run.path("price_and_volume_indicators")
+    # An update that stopped between its two steps is finished first.
+    refresh_indicators(spark, history, target)
+    fetched = F.col("fetched_at").cast("timestamp_ntz")
+    polls, stored = run.table("quote_feed"), read_days(spark, history)
+    if stored is not None:
+        polls = polls.where(fetched > stored.select(F.max("day_merged_to")).scalar())
+    times = polls.select(fetched.alias("at")).distinct().orderBy(F.desc("at")).limit(singly).collect()
+    single = [F.lit(r["at"].isoformat()).cast("timestamp_ntz") for r in reversed(times)]
+    for part in [polls.where(fetched < single[0]), *(polls.where(fetched == at) for at in single)] if single else []:
+        merge_polls(run, part, history)
+        refresh_indicators(spark, history, target)
+    found = read_indicators(spark, target)
+    return all_indicators(typed_with_fetch(latest_fetch_per_key(polls), run.ts)) if found is None else found

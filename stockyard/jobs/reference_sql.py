@@ -322,6 +322,33 @@ SELECT stock_symbol, trade_date, volume,
          AS volume_vs_30d_pct
 FROM w"""
 
+REFRESH_INDICATORS_AFTER_CORRECTIONS_SQL = f"""WITH latest AS (
+  SELECT * FROM (SELECT {RAW_TEXT}, fetched_at, row_number() OVER (PARTITION BY stock_symbol, as_of_date
+                                                                   ORDER BY fetched_at DESC, {TIE_ORDER}) AS rn
+                 FROM quote_feed) WHERE rn = 1),
+typed AS (SELECT {TYPED}, fetched_at FROM latest),
+c AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY stock_symbol, trade_date
+                                 ORDER BY as_of_date DESC NULLS LAST, stock_date_key) AS rn
+    FROM typed WHERE stock_symbol IS NOT NULL AND trade_date IS NOT NULL) WHERE rn = 1),
+w AS (
+  SELECT a.stock_symbol, a.trade_date, a.closing_price, a.volume,
+         stddev_samp(CAST(b.percent_change AS DOUBLE)) AS sd,
+         sum({units("b.percent_change", 4)}) AS su, CAST(count(b.percent_change) AS HUGEINT) AS n,
+         sum(CAST(b.volume AS HUGEINT)) FILTER (WHERE b.trade_date >= a.trade_date - 6) AS s7,
+         CAST(count(b.volume) FILTER (WHERE b.trade_date >= a.trade_date - 6) AS HUGEINT) AS n7,
+         sum(CAST(b.volume AS HUGEINT)) AS s30, CAST(count(b.volume) AS HUGEINT) AS n30,
+         max(b.fetched_at) AS refreshed_to
+  FROM c a JOIN c b ON a.stock_symbol = b.stock_symbol AND b.trade_date BETWEEN a.trade_date - 29 AND a.trade_date
+  GROUP BY a.stock_symbol, a.trade_date, a.closing_price, a.volume)
+SELECT stock_symbol, trade_date, closing_price, volume, round(sd, 6) AS stddev_pct_change_30d,
+       CAST({scaled(rdiv("(su * 100)", "n"), 6, "DECIMAL(24,6)")} AS DOUBLE) AS avg_return_30d,
+       CAST({scaled(rdiv("(s7 * 100)", "n7"), 2, "DECIMAL(24,2)")} AS DOUBLE) AS avg_volume_7d,
+       CAST({scaled(rdiv("(s30 * 100)", "n30"), 2, "DECIMAL(24,2)")} AS DOUBLE) AS avg_volume_30d,
+       CAST(refreshed_to AS TIMESTAMP) AS refreshed_to
+FROM w"""
+
 KPI_TOP_GAINERS_LOSERS_SQL = f"""WITH {SNAPSHOTS}
 SELECT stock_symbol, company_name, trade_date, closing_price AS ltp, difference_rs AS point_change,
        percent_change AS pct_change

@@ -20,14 +20,18 @@ DAY_FOLDER = "p"
 NO_DAY = "none"
 
 
-def day_folders(spark: SparkSession, target: str) -> tuple[dict[str, str], int]:
-    """The folder that holds each day now, and the number of the last complete version (0 if there is none)."""
+def day_folders(spark: SparkSession, target: str, upto: int | None = None) -> tuple[dict[str, str], int]:
+    """The folder that holds each day now, and the number of the last complete version (0 if there is none).
+
+    With ``upto``, as they were when that version was the last.
+    """
     if not path_exists(spark, target):
         return {}, 0
     path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     root = path_of(target)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     versions = {int(s.getPath().getName()[2:]): s.getPath() for s in fs.listStatus(root) if fs.exists(path_of(s.getPath(), "_SUCCESS"))}
+    versions = {n: folder for n, folder in versions.items() if upto is None or n <= upto}
     current = {}
     for number in sorted(versions):
         for status in fs.listStatus(versions[number]):
@@ -68,7 +72,11 @@ def merge_by_day(updates: DataFrame, marks: DataFrame, target: str, key: str, da
     write_days(merged.join(F.broadcast(latest), DAY_FOLDER), target)
 
 
-def write_days(rows: DataFrame, target: str) -> None:
-    """Replace the days that ``rows`` name in their column ``DAY_FOLDER``, all in one step."""
-    _, last = day_folders(rows.sparkSession, target)
-    rows.hint("rebalance", DAY_FOLDER).write.mode("overwrite").partitionBy(DAY_FOLDER).parquet(f"{target}/v={last + 1}")
+def write_days(rows: DataFrame, target: str, version: int | None = None) -> None:
+    """Replace the days that ``rows`` name in their column ``DAY_FOLDER``, all in one step.
+
+    They become version ``version``, or the one after the last.
+    """
+    if version is None:
+        version = day_folders(rows.sparkSession, target)[1] + 1
+    rows.hint("rebalance", DAY_FOLDER).write.mode("overwrite").partitionBy(DAY_FOLDER).parquet(f"{target}/v={version}")

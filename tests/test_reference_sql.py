@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stockyard.jobs import analytics, ingest, models, reference_sql
+from stockyard.jobs import analytics, histories, ingest, models, reference_sql
 from tests.frames import assert_matches_sql
 
 CASES = [
@@ -62,6 +62,11 @@ CASES = [
     ("stocks_on_the_frontier", analytics.stocks_on_the_frontier, reference_sql.STOCKS_ON_THE_FRONTIER_SQL),
     ("company_name_matches", analytics.company_name_matches, reference_sql.COMPANY_NAME_MATCHES_SQL),
     ("missed_scrapes", analytics.missed_scrapes, reference_sql.MISSED_SCRAPES_SQL),
+    (
+        "refresh_indicators_after_corrections",
+        histories.refresh_indicators_after_corrections,
+        reference_sql.REFRESH_INDICATORS_AFTER_CORRECTIONS_SQL,
+    ),
 ]
 
 
