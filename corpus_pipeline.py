@@ -37,7 +37,7 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_texts(docs)
+    return pack_texts(docs, contents=True)
 
 
 STAGES = [
