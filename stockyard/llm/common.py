@@ -18,11 +18,15 @@ def hashed_sample(df: DataFrame, key: str, rows: int, seed: int = 7) -> DataFram
     return df.orderBy(F.xxhash64(F.lit(seed), F.col(key)), F.col(key)).limit(rows)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that ends in ``name`` and that no column of ``df`` has."""
+    return "_" * max(map(len, df.columns)) + name
+
+
 def spread(df: DataFrame, found: Column, names: list[str]) -> DataFrame:
     """``df`` with the fields ``names`` of the struct ``found`` as columns, in place of columns of those names."""
     kept = [f"`{c}`" for c in df.columns if c.lower() not in names]
-    # A name that no column has.
-    own = "_" * max(map(len, df.columns)) + "found"
+    own = free_name(df, "found")
     return df.select(*kept, found.alias(own)).select(*kept, *(F.col(f"{own}.{n}").alias(n) for n in names))
 
 

@@ -2,7 +2,8 @@
 
 Counts cover all training texts: each task counts the character sequences of its texts per language,
 Spark adds them up, and the tables that result are bounded by the number of hash values. The
-probability of every sequence is worked out once and kept in sorted hash arrays.
+probability of every sequence, of each length, is worked out once and kept in sorted hash arrays; a
+sequence met in no training text backs off to its last characters.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ SYMBOL_BITS = 6
 #: Characters handled at once.
 SLICE = 2_000_000
 DISCOUNT = 0.75
+#: One training text in this many is kept out of the models that set the limits of rejection.
+CALIBRATION = 10
+#: Share of those texts that the limits accept, and the room added, since few texts show little of their spread.
+ACCEPTED, ROOM = 0.999, 1.25
 UNKNOWN = "und"
 
 
@@ -68,35 +73,75 @@ def _sequences(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def sequence_counts(docs: DataFrame, text: str, language: str) -> DataFrame:
-    """(lang, gram, n): occurrences of each character sequence in all texts of each language."""
+    """(lang, gram, n, n_learned): occurrences of each character sequence in all texts of each language,
+    and in those not kept for calibration."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, rows in batch.groupby("lang"):
+            for (lang, kept), rows in batch.groupby(["lang", "kept"]):
                 for texts in _slices(rows["text"]):
                     grams, n = np.unique(_sequences(texts)[0], return_counts=True)
-                    yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
+                    yield pd.DataFrame({"lang": lang, "gram": grams, "n": n, "n_learned": 0 if kept else n})
 
+    counts = _known(docs, text, language).mapInPandas(counted, "lang string, gram long, n long, n_learned long")
+    return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n_learned").alias("n_learned"))
+
+
+def _known(docs: DataFrame, text: str, language: str) -> DataFrame:
+    """(lang, text, kept): texts of known language and whether they are kept for calibration."""
     known = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    counts = known.select(F.col(language).alias("lang"), F.col(text).alias("text")).mapInPandas(counted, "lang string, gram long, n long")
-    return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    kept = F.pmod(F.xxhash64(F.col(text)), F.lit(CALIBRATION)) == 0
+    return known.select(F.col(language).alias("lang"), F.col(text).alias("text"), kept.alias("kept"))
 
 
 @dataclass(frozen=True)
-class LanguageModels:
-    """Sorted hashes of the sequences seen and their log probability in each language."""
+class Order:
+    """Sequences of one length, sorted, with their log probability in each language, and the contexts
+    before their last character with the log weight each gives to shorter sequences."""
 
-    languages: list[str]
     grams: np.ndarray
     logs: np.ndarray
-    unseen: np.ndarray
-    typical: np.ndarray
+    contexts: np.ndarray
+    weights: np.ndarray
+
+
+def _find(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(whether each number is among the sorted keys, where)."""
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return keys[at] == asked, at
+
+
+@dataclass(frozen=True)
+class LanguageModels:
+    """The orders, longest first, and the most nats per character accepted in each language."""
+
+    languages: list[str]
+    orders: tuple[Order, ...]
+    limits: np.ndarray
+
+    def log_probability(self, grams: np.ndarray, shorter: int = 0) -> np.ndarray:
+        """Of the last character of any sequences of ``ORDER`` - ``shorter`` characters, in each language."""
+        if shorter == ORDER:
+            return np.full((len(grams), len(self.languages)), -np.log(1 << SYMBOL_BITS))
+        order = self.orders[shorter]
+        stored, at = _find(order.grams, grams)
+        logs = order.logs[at].astype(float)
+        rest = grams[~stored]
+        if len(rest):
+            met, at = _find(order.contexts, rest >> SYMBOL_BITS)
+            weights = np.where(met[:, None], order.weights[at], 0)
+            logs[~stored] = weights + self.log_probability(rest & ((1 << SYMBOL_BITS * (ORDER - shorter - 1)) - 1), shorter + 1)
+        return logs
 
     def cross_entropy(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         """(nats per character of each text under each language, whether the text has a letter)."""
         hashes, owner, lettered = _sequences(texts)
-        places = _places(self.grams.tobytes())[hashes]
-        table = np.vstack([self.logs, self.unseen])
+        places, table = _places(self.orders[0].grams.tobytes())[hashes], self.orders[0].logs
+        unseen = places == len(table)
+        if unseen.any():
+            rare, own = np.unique(hashes[unseen], return_inverse=True)
+            places[unseen] = len(table) + own
+            table = np.vstack([table, self.log_probability(rare.astype(np.int64))])
         sizes = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
         sums = [np.bincount(owner, weights=table[:, k][places], minlength=len(texts)) for k in range(len(self.languages))]
         return -np.stack(sums, axis=1) / sizes[:, None], lettered
@@ -111,56 +156,85 @@ def _places(grams: bytes) -> np.ndarray:
     return places
 
 
-def _kneser_ney(grams: np.ndarray, counts: np.ndarray, wanted: np.ndarray, order: int) -> np.ndarray:
-    """Probability of the last character of each ``wanted`` sequence after the ones before it.
+def _shorter(grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The last ``order`` - 1 characters of the sequences, and how many different characters stand before each."""
+    return np.unique(grams & ((1 << SYMBOL_BITS * (order - 1)) - 1), return_counts=True)
+
 
-    ``counts`` are occurrences at the highest order; below it, the number of different characters
-    seen before a sequence.
+def _orders(tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[Order, ...]:
+    """All orders from the sequences of ``ORDER`` characters and their counts in each language.
+
+    Below the highest order the number of different characters seen before a sequence is its count.
     """
-    symbols = 1 << SYMBOL_BITS
-    if order == 1:
-        lower = np.full(len(wanted), 1 / symbols)
-    else:
-        shorter = grams & (symbols ** (order - 1) - 1)
-        seen, continued = np.unique(shorter, return_counts=True)
-        lower = _kneser_ney(seen, continued, wanted & (symbols ** (order - 1) - 1), order - 1)
-    contexts, place = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
-    total, kinds = np.bincount(place, weights=counts), np.bincount(place)
-
-    def looked_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-        return np.where(keys[at] == asked, values[at], 0)
-
-    count = looked_up(grams, counts, wanted)
-    of, different = looked_up(contexts, total, wanted >> SYMBOL_BITS), looked_up(contexts, kinds, wanted >> SYMBOL_BITS)
-    known = of > 0
-    return np.where(known, (np.maximum(count - DISCOUNT, 0) + DISCOUNT * different * lower) / np.where(known, of, 1), lower)
+    levels = [tables]
+    for order in range(ORDER, 1, -1):
+        levels.append([_shorter(grams, order) for grams, _ in levels[-1]])
+    orders: list[Order] = []
+    for order, level in enumerate(reversed(levels), 1):
+        grams = np.unique(np.concatenate([g for g, _ in level]))
+        contexts = np.unique(grams >> SYMBOL_BITS)
+        if orders:
+            below = orders[-1]
+            lower = np.exp(below.logs[_find(below.grams, grams & ((1 << SYMBOL_BITS * (order - 1)) - 1))[1]])
+        else:
+            lower = np.full((len(grams), len(tables)), 1 / (1 << SYMBOL_BITS))
+        context = np.searchsorted(contexts, grams >> SYMBOL_BITS)
+        logs, weights = np.empty(lower.shape), np.empty((len(contexts), len(tables)))
+        for k, (own, counts) in enumerate(level):
+            count = np.zeros(len(grams))
+            count[np.searchsorted(grams, own)] = counts
+            total = np.bincount(context, weights=count, minlength=len(contexts))
+            kinds = np.bincount(context, weights=count > 0, minlength=len(contexts))
+            # A context that the language never had leaves everything to the shorter sequences.
+            share = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
+            logs[:, k] = np.log(np.maximum(count - DISCOUNT, 0) / np.maximum(total, 1)[context] + share[context] * lower[:, k])
+            weights[:, k] = np.log(share)
+        orders.append(Order(grams, logs, contexts, weights))
+    return tuple(reversed(orders))
+
+
+def _models(table: pd.DataFrame, count: str) -> LanguageModels:
+    rows = table[table[count] > 0]
+    languages = sorted(rows["lang"].unique())
+    own = [rows[rows["lang"] == lang] for lang in languages]
+    orders = _orders([(r["gram"].to_numpy(), r[count].to_numpy()) for r in own]) if own else ()
+    return LanguageModels(languages, orders, np.full(len(languages), np.inf))
 
 
 def train_languages(docs: DataFrame, text: str = "text", language: str = "lang") -> LanguageModels | None:
-    """Models of every language in ``docs``; None if no row has both a text and a language."""
+    """Models of every language in ``docs``; None if no row has both a text and a language.
+
+    The limits of rejection come from texts that the models used for them have not seen. A language
+    without such texts has no limit.
+    """
     table = sequence_counts(docs, text, language).toPandas().sort_values(["lang", "gram"])
     if table.empty:
         return None
-    wanted, languages = np.unique(table["gram"].to_numpy()), sorted(table["lang"].unique())
-    logs, unseen, typical = [], [], []
-    for lang in languages:
-        rows = table[table["lang"] == lang]
-        grams, counts = rows["gram"].to_numpy(), rows["n"].to_numpy()
-        logs.append(np.log(_kneser_ney(grams, counts, wanted, ORDER)))
-        unseen.append(np.log(DISCOUNT / (1 << SYMBOL_BITS) / 4))
-        typical.append(-np.average(logs[-1][np.searchsorted(wanted, grams)], weights=counts))
-    return LanguageModels(languages, wanted, np.stack(logs, axis=1).astype(np.float32), np.array(unseen, np.float32), np.array(typical))
-
-
-def identify_language(docs: DataFrame, models: LanguageModels | None, text: str = "text", tolerance: float = 1.5) -> DataFrame:
+    models, partial = _models(table, "n"), _models(table, "n_learned")
+
+    @F.pandas_udf("double")
+    def needed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, langs in batches:
+            nats = [partial.cross_entropy(part)[0] for part in _slices(texts)]
+            own = np.searchsorted(partial.languages, langs.to_numpy(str))
+            yield pd.Series(np.concatenate(nats)[np.arange(len(texts)), own] if nats else [], dtype=float)
+
+    if partial.languages:
+        kept = _known(docs, text, language).where(F.col("kept") & F.col("lang").isin(partial.languages))
+        limits = kept.select("lang", needed("text", "lang").alias("nats")).groupBy("lang").agg(F.percentile_approx("nats", ACCEPTED).alias("limit"))
+        for row in limits.collect():
+            models.limits[models.languages.index(row["lang"])] = ROOM * row["limit"]
+    return models
+
+
+def identify_language(docs: DataFrame, models: LanguageModels | None, text: str = "text") -> DataFrame:
     """``docs`` with lang_pred, score and accepted.
 
     lang_pred is the language whose model needs the fewest nats per character, ties to the first by
     name; ``und`` for a text that is NULL or has no letter, or when there are no models. score, 0 to
-    1, weighs that language against the others. accepted is false where the text needs more than
-    ``tolerance`` times the nats that the language's own training texts need: it is probably in a
-    language without a model. Columns of the same names are replaced.
+    1, weighs that language against the others. accepted is false where the text needs more nats than
+    nearly all texts of that language do: it is probably in a language without a model.
+    Columns of the same names are replaced.
     """
 
     @F.pandas_udf("lang_pred string, score double, accepted boolean")
@@ -175,6 +249,6 @@ def identify_language(docs: DataFrame, models: LanguageModels | None, text: str
             least = nats.min(axis=1)
             weight = 1 / np.exp(20 * (least[:, None] - nats)).sum(axis=1)
             names = np.where(lettered, np.array(models.languages, object)[best], UNKNOWN)
-            yield pd.DataFrame({"lang_pred": names, "score": np.where(lettered, weight, 0.0), "accepted": lettered & (least <= tolerance * models.typical[best])})
+            yield pd.DataFrame({"lang_pred": names, "score": np.where(lettered, weight, 0.0), "accepted": lettered & (least <= models.limits[best])})
 
     return spread(docs, identified(text), ["lang_pred", "score", "accepted"])

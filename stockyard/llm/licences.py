@@ -9,9 +9,11 @@ because one lies inside the other, the one with the higher priority stays.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
 from importlib.resources import files
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -73,6 +75,7 @@ def signatures() -> tuple[Rule, ...]:
 
 def detections(lowered: bytes) -> list[tuple[int, int, str, int]]:
     """(start, end, label, priority) of the licence notices in a lower-cased text, by start."""
+    # No accepted notice lies inside another, so in order of their starts the ends rise too.
     found: list[tuple[int, int, str, int]] = []
     present: dict[bytes, bool] = {}
     for rule in signatures():
@@ -82,11 +85,22 @@ def detections(lowered: bytes) -> list[tuple[int, int, str, int]]:
             if not present[word]:
                 break
         else:
-            for match in rule.pattern.finditer(lowered):
-                start, end = match.span()
-                if not any(a <= start and end <= b or start <= a and b <= end for a, b, *_ in found):
-                    found.append((start, end, rule.label, rule.priority))
-    return sorted(found)
+            # Matches of one rule never overlap, so they need no comparison with each other.
+            fresh = [m.span() for m in rule.pattern.finditer(lowered)]
+            fresh = [span for span in fresh if not _nested(span, found)]
+            if fresh:
+                found = sorted(found + [(start, end, rule.label, rule.priority) for start, end in fresh])
+    return found
+
+
+def _nested(span: tuple[int, int], found: list[tuple[int, int, str, int]]) -> bool:
+    """Whether a span lies inside one of ``found`` or around one; only the nearest on each side can do so."""
+    start, end = span
+    before, after = bisect_right(found, start, key=_start) - 1, bisect_left(found, start, key=_start)
+    return before >= 0 and end <= found[before][1] or after < len(found) and found[after][1] <= end
+
+
+_start = itemgetter(0)
 
 
 @cache

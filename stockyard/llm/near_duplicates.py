@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.llm.common import free_name
 from stockyard.operators.components import connected_components
 from stockyard.session import settled
 
@@ -147,9 +148,9 @@ def keep_one_per_group(
     stays only where no row of its group has one.
     """
     # The numbers hold only for one reading of the rows, so they are written down with them.
-    numbered = {"_row": F.monotonically_increasing_id(), "_fp": fingerprint(F.col(text), shingle_words)}
-    rows = settled(docs.withColumns(numbered))
-    order = F.struct(F.col(key).isNull().alias("unknown"), F.col(key).alias("key"), "_row")
-    linked = _linked(rows.select(F.col("_fp").alias("fp"), order.alias("first")), max_bits)
-    kept = linked.groupBy("component").agg(F.min("first").alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").drop("_row", "_fp")
+    row, fp = free_name(docs, "row"), free_name(docs, "fp")
+    rows = settled(docs.withColumns({row: F.monotonically_increasing_id(), fp: fingerprint(F.col(text), shingle_words)}))
+    order = F.struct(F.col(key).isNull().alias("unknown"), F.col(key).alias("key"), F.col(row).alias("row"))
+    linked = _linked(rows.select(F.col(fp).alias("fp"), order.alias("first")), max_bits)
+    kept = linked.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(kept, row, "left_semi").drop(row, fp)

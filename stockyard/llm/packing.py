@@ -21,8 +21,8 @@ CAPACITIES = (2048, 4096, 8192, 16384)
 PER_SEQUENCE = 256
 #: Share of a sequence's free space that later texts are expected to fill.
 EXPECTED_FILL = 0.98
-#: Rows packed together.
-ROWS = 100_000
+#: Rows packed together, and bytes where the texts themselves are packed.
+ROWS, BYTES = 100_000, 64 << 20
 
 
 def _capacity_to_open(size: int, waiting: int, capacities: Sequence[int]) -> int:
@@ -61,12 +61,16 @@ def pack(sizes: np.ndarray, capacities: Sequence[int] = CAPACITIES) -> tuple[np.
     return sequence, fitting[sequence], offset
 
 
-def pack_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", capacities: Sequence[int] = CAPACITIES) -> DataFrame:
+def pack_texts(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", capacities: Sequence[int] = CAPACITIES, contents: bool = False
+) -> DataFrame:
     """Where each piece of each text goes: key, first_byte, n_bytes, sequence_id, capacity, sequence_offset.
 
     Sizes are UTF-8 bytes, as a byte-level model reads them, with one more for the end of the text,
     so NULL and empty texts take one byte. Repeated and NULL keys are packed like any other row.
     sequence_id names a sequence within one result; it depends on how the rows are spread over tasks.
+    With ``contents`` a last column, piece, holds the bytes of the piece without the end of the text, so
+    that the sequences can be put together from the result alone.
     """
     longest = max(capacities)
     kind = docs.schema[key].dataType.simpleString()
@@ -78,18 +82,23 @@ def pack_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", capacit
         sizes = np.minimum(rows["size"].to_numpy()[row] - first, longest)
         sequence, capacity, offset = pack(sizes, capacities)
         task = TaskContext.get().partitionId()
-        return pd.DataFrame({"key": rows["key"].to_numpy()[row], "first_byte": first, "n_bytes": sizes, "sequence_id": (task << 40) + (block << 24) + sequence, "capacity": capacity, "sequence_offset": offset})
+        places = pd.DataFrame({"key": rows["key"].to_numpy()[row], "first_byte": first, "n_bytes": sizes, "sequence_id": (task << 40) + (block << 24) + sequence, "capacity": capacity, "sequence_offset": offset})
+        if contents:
+            texts = rows["bytes"].to_numpy()
+            places["piece"] = [bytes(texts[r][a : a + longest]) for r, a in zip(row.tolist(), first.tolist(), strict=True)]
+        return places
 
     def pack_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, block = [], 0
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) >= ROWS:
+            if sum(map(len, held)) >= ROWS or contents and sum(int(h["size"].sum()) for h in held) >= BYTES:
                 yield packed(pd.concat(held, ignore_index=True), block)
                 held, block = [], block + 1
         if held:
             yield packed(pd.concat(held, ignore_index=True), block)
 
-    sizes = docs.select(F.col(key).alias("key"), (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"))
-    columns = f"key {kind}, first_byte long, n_bytes long, sequence_id long, capacity long, sequence_offset long"
+    whole = [F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("bytes")] if contents else []
+    sizes = docs.select(F.col(key).alias("key"), (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"), *whole)
+    columns = f"key {kind}, first_byte long, n_bytes long, sequence_id long, capacity long, sequence_offset long" + ", piece binary" * contents
     return sizes.mapInPandas(pack_task, columns).withColumnRenamed("key", key)

@@ -3,8 +3,8 @@
 Vectors are dealt into shards of bounded size, and each shard into groups of similar length. Each
 group gets a directed graph: greedy searches propose neighbours for every vector, and pruning drops
 a neighbour when one already kept is closer to it, so that the edges lead in different directions.
-Every query walks every graph, and the best of all win. Equal vectors are indexed once and unfolded
-at the end.
+Graphs are built once and stored; every query walks every graph, and the best of all win. Equal vectors
+are indexed once and unfolded at the end.
 """
 
 from __future__ import annotations
@@ -141,34 +141,66 @@ def length_groups(lengths: np.ndarray) -> list[np.ndarray]:
     return groups
 
 
-def product_search(vectors: np.ndarray, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """(number of the first query, places of vectors with the largest inner products found, -1 where
-    there are fewer) for each batch of queries and each group of vectors."""
+def _groups(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(places, points, lengths) of each group; only ratios of lengths matter in it, so its longest vector gets length 1."""
     directions, lengths = _scaled(vectors)
-    asked = _scaled(queries)[0].astype(np.float32)
     for own in length_groups(lengths):
-        # Only ratios of lengths matter within a group, so its longest vector gets length 1.
         share = np.exp(lengths[own] - lengths[own[0]])[:, None]
-        points = (directions[own] * share).astype(np.float32)
-        few = len(own) <= SEARCH_BEAM
-        if not few:
+        yield own, (directions[own] * share).astype(np.float32), share
+
+
+def product_graphs(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(edges, starts) of each group's graph, both empty for a group small enough to be compared whole."""
+    graphs = []
+    for own, points, share in _groups(vectors):
+        if len(own) <= SEARCH_BEAM:
+            graphs.append((np.zeros((0, 0), np.int64), np.zeros(0, np.int64)))
+        else:
             # One more dimension gives all points the same length: near points then have large products with the same queries.
-            edges, starts = build_graph(np.column_stack([points, np.sqrt(np.maximum(1 - share**2, 0))]).astype(np.float32))
+            graphs.append(build_graph(np.column_stack([points, np.sqrt(np.maximum(1 - share**2, 0))]).astype(np.float32)))
+    return graphs
+
+
+def product_search(vectors: np.ndarray, graphs: list[tuple[np.ndarray, np.ndarray]], queries: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(number of the first query, places of vectors with the largest inner products found, -1 where
+    there are fewer) for each batch of queries and each group of vectors."""
+    asked = _scaled(queries)[0].astype(np.float32)
+    for (own, points, _), (edges, starts) in zip(_groups(vectors), graphs, strict=True):
         for at in range(0, len(asked), _BATCH):
             part = asked[at : at + _BATCH]
-            if few:
-                yield at, np.tile(own, (len(part), 1))
-            else:
+            if len(starts):
                 found, _ = beam_search(points, edges, starts, part, SEARCH_BEAM, by_product=True)
                 yield at, np.where(found >= 0, own[found], -1)
+            else:
+                yield at, np.tile(own, (len(part), 1))
+
+
+INDEX = "shard int, points binary, vectors binary, graphs array<struct<edges: binary, starts: binary>>"
+
+
+def _index_shard(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row with the vectors of a shard and their graphs."""
+    vectors = np.stack(rows["v"].tolist()).astype(np.float64)
+    graphs = [{"edges": e.astype(np.int32).tobytes(), "starts": s.astype(np.int32).tobytes()} for e, s in product_graphs(vectors)]
+    points = rows["point"].to_numpy(np.int64).tobytes()
+    return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "points": [points], "vectors": [vectors.tobytes()], "graphs": [graphs]})
+
+
+def _read_shard(row: pd.Series) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """(ids, vectors, graphs) of an indexed shard."""
+    points = np.frombuffer(row["points"], np.int64)
+    vectors = np.frombuffer(row["vectors"], np.float64).reshape(len(points), -1)
+    groups = zip(row["graphs"], _groups(vectors), strict=True)
+    graphs = [(np.frombuffer(g["edges"], np.int32).reshape(len(own) if g["edges"] else 0, -1 if g["edges"] else 0), np.frombuffer(g["starts"], np.int32)) for g, (own, *_) in groups]
+    return points, vectors, graphs
 
 
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """(id, v): rows with a key and a vector of finite numbers, not all zero, of the commonest length."""
+    """(id, v): rows with a key and a vector of finite numbers, not all zero, of the commonest length; one for each key."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col(key).isNotNull() & finite & F.exists(vector, lambda x: x != 0)).select(F.col(key).alias("id"), F.col(vector).alias("v"))
     common = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("v") == (common["n"] if common else 0))
+    return rows.where(F.size("v") == (common["n"] if common else 0)).groupBy("id").agg(F.min("v").alias("v"))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -177,7 +209,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
 
     Scores are exact, in double precision; ties go to the smaller id. ``queries`` is a subset of
     ``vectors``. Rows without a key, and vectors that are NULL, zero, of another length or hold NULL
-    or non-finite numbers, take no part. With fewer candidates than ``count`` all are returned.
+    or non-finite numbers, take no part. Rows that share a key count as one, with the smallest of their
+    vectors. With fewer candidates than ``count`` all are returned.
     """
     rows = _usable(vectors, key, vector)
     first = Window.partitionBy("v").orderBy("id")
@@ -191,20 +224,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
     def search(index: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if index.empty or block.empty:
             return pd.DataFrame({"point": [], "near": [], "score": []})
-        exact = np.stack(index["v"].tolist()).astype(np.float64)
+        ids, exact, graphs = _read_shard(index.iloc[0])
         wanted = np.stack(block["v"].tolist()).astype(np.float64)
         out = []
-        for at, found in product_search(exact, wanted):
+        for at, found in product_search(exact, graphs, wanted):
             part = wanted[at : at + _BATCH]
             score = np.where(found >= 0, np.einsum("qnd,qd->qn", exact[found], part), -np.inf)
             best = np.argsort(-score, axis=1, kind="stable")[:, : count + 1]
             query, place = np.nonzero(np.isfinite(np.take_along_axis(score, best, axis=1)))
             near = found[query, best[query, place]]
-            out.append(pd.DataFrame({"point": block["point"].to_numpy()[at + query], "near": index["point"].to_numpy()[near], "score": score[query, best[query, place]]}))
+            out.append(pd.DataFrame({"point": block["point"].to_numpy()[at + query], "near": ids[near], "score": score[query, best[query, place]]}))
         return pd.concat(out)
 
     shard = F.pmod(F.xxhash64("point"), F.lit(shards)).cast("int")
-    index = distinct.select("point", "v", shard.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    built = settled(distinct.select("point", "v", shard.alias("shard")).repartition(shards, "shard").groupBy("shard").applyInPandas(_index_shard, INDEX))
+    index = built.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     sent = points.select("point", "v", F.pmod(F.xxhash64("point"), F.lit(blocks)).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
     near = index.repartition(shards * blocks, "shard", "block").groupBy("shard", "block").cogroup(sent.groupBy("shard", "block")).applyInPandas(search, "point long, near long, score double")
     best = Window.partitionBy("point").orderBy(F.desc("score"), "near")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -17,15 +18,15 @@ from stockyard.llm import recurrent
 from stockyard.llm.chat import FORMS, RoleModel, format_transcripts
 from stockyard.operators.components import connected_components
 from stockyard.llm.decontamination import BenchmarkIndex, find_leaks, without_leaks, words_in_order
-from stockyard.llm.languages import identify_language, train_languages
-from stockyard.llm.licences import scan_licences, signatures
+from stockyard.llm.languages import ORDER, SYMBOL_BITS, _orders, LanguageModels, identify_language, train_languages
+from stockyard.llm.licences import detections, scan_licences, signatures
 from stockyard.llm.near_duplicates import anchors, keep_one_per_group, near_duplicate_groups, text_fingerprint
 from stockyard.llm.packing import CAPACITIES, pack, pack_texts
 from stockyard.llm.quality import score_quality, train_quality
 from stockyard.llm.token_counts import longest_within, prefix_token_counts, tokens_before
 from stockyard.llm import toxicity
 from stockyard.llm.toxicity import score_toxicity, train_toxicity
-from stockyard.llm.vector_search import nearest_neighbours, product_search
+from stockyard.llm.vector_search import nearest_neighbours, product_graphs, product_search
 
 DOCS = "doc_id long, text string, score string, Component_ID string"
 #: Rows that every operator has to take: no text, no words, no key, one endless word.
@@ -221,6 +222,60 @@ def test_languages(spark):
     assert all(got[i].lang_pred == ("xa", "xb")[i % 2] for i in range(60))
     assert [got[i].lang_pred for i in (900, 901, 902)] == ["und"] * 3
     assert identify_language(docs, train_languages(docs.where("false"))).where("lang_pred != 'und'").count() == 0
+    # Letters of the second language in an order it never had, then letters that neither has.
+    odd = {r.doc_id: r for r in identify_language(_docs(spark, [(1, "ütggüt ürü"), (2, "qqzxw vvqj")]), train_languages(docs)).collect()}
+    assert odd[1].lang_pred == "xb" and not odd[2].accepted
+    assert np.mean([got[i].accepted for i in range(60)]) > 0.9
+
+
+def test_sequence_probabilities_are_those_of_plain_kneser_ney():
+    rng = random.Random(4)
+    low = (1 << SYMBOL_BITS) - 1
+    tables = []
+    for letters in (range(1, 5), range(3, 8)):
+        grams = {sum(rng.choice(letters) << SYMBOL_BITS * i for i in range(ORDER)): rng.randrange(1, 9) for _ in range(60)}
+        tables.append((np.array(sorted(grams)), np.array([grams[g] for g in sorted(grams)])))
+    model = LanguageModels(["a", "b"], _orders(tables), np.zeros(2))
+
+    def plain(counts, gram, order):
+        if order == 0:
+            return 1 / (low + 1)
+        shorter = {}
+        for g in counts:
+            end = g & ((1 << SYMBOL_BITS * (order - 1)) - 1)
+            shorter[end] = shorter.get(end, 0) + 1
+        lower = plain(shorter, gram & ((1 << SYMBOL_BITS * (order - 1)) - 1), order - 1)
+        same = [n for g, n in counts.items() if g >> SYMBOL_BITS == gram >> SYMBOL_BITS]
+        return (max(counts.get(gram, 0) - 0.75, 0) + 0.75 * len(same) * lower) / sum(same) if same else lower
+
+    asked = [*tables[0][0][:20], *(sum(rng.randrange(9) << SYMBOL_BITS * i for i in range(ORDER)) for _ in range(200))]
+    got = np.exp(model.log_probability(np.array(asked)))
+    for k, (grams, counts) in enumerate(tables):
+        own = dict(zip(grams.tolist(), counts.tolist(), strict=True))
+        assert np.allclose(got[:, k], [plain(own, int(g), ORDER) for g in asked])
+
+
+def test_a_text_full_of_licence_notices_is_read_quickly():
+    notice = b"released under the mit license, the gnu general public license version 3 or apache license 2.0. "
+    one = [(a, b, label) for a, b, label, _ in detections(notice)]
+    many = 20_000
+    began = time.monotonic()
+    found = detections(notice * many)
+    assert time.monotonic() - began < 60
+    assert [(a, b, label) for a, b, label, _ in found] == [(a + i * len(notice), b + i * len(notice), label) for i in range(many) for a, b, label in one]
+
+
+def test_packed_sequences_can_be_put_together_from_the_result(spark):
+    long = "é" * (CAPACITIES[-1] // 2 + 5)
+    rows = [(1, "a"), (1, "b"), *ODD, (5, long)]
+    placed = pack_texts(_docs(spark, rows), contents=True).orderBy("sequence_id", "sequence_offset").collect()
+    assert all(len(r.piece) in (r.n_bytes, r.n_bytes - 1) for r in placed)
+    ends = {}
+    for r in placed:
+        assert r.sequence_offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.sequence_offset + r.n_bytes
+    assert b"".join(bytes(r.piece) for r in sorted(placed, key=lambda r: r.first_byte) if r.doc_id == 5).decode() == long
+    assert sorted(bytes(r.piece) for r in placed if r.doc_id == 1) == [b"a", b"b"]
 
 
 def test_neighbours_reach_the_recall_of_brute_force(spark):
@@ -240,6 +295,9 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
         hits.append(len(set(want) & {v for _, v, _ in got}) / 10)
     assert np.mean(hits) > 0.9
     assert nearest_neighbours(frame.where("false"), frame.where("false")).count() == 0
+    twice = frame.where("vec_id % 20 < 3").unionAll(frame.where("vec_id % 20 = 0")).unionAll(frame.where("vec_id = 21").withColumn("embedding", F.array_repeat(F.lit(9.0).cast("float"), 16)))
+    got = nearest_neighbours(twice, twice.where("vec_id % 20 = 0"), 10).groupBy("query_id").agg(F.countDistinct("vec_id").alias("n"), F.count("*").alias("all"))
+    assert {(r.n, r["all"]) for r in got.collect()} == {(10, 10)}
 
 
 @pytest.mark.parametrize("longest", [1, 1e4, 1e30])
@@ -250,7 +308,7 @@ def test_one_long_vector_does_not_hide_the_neighbours_of_others(longest):
     vectors[17] *= longest
     queries = vectors[100:200]
     found = [set() for _ in queries]
-    for at, places in product_search(vectors, queries):
+    for at, places in product_search(vectors, product_graphs(vectors), queries):
         for i, own in enumerate(places, at):
             found[i] |= set(own.tolist())
     best = np.argsort(-(queries @ vectors.T), axis=1)[:, :20]
@@ -307,6 +365,8 @@ def test_toxic_words_far_into_a_text_are_learned(spark):
 def test_columns_named_like_helper_columns_are_kept(spark):
     docs = spark.createDataFrame([(1, "MIT License", "kept")], "doc_id long, text string, _found string")
     assert scan_licences(docs).first()["_found"] == "kept"
+    named = docs.withColumnsRenamed({"_found": "_row"}).withColumn("_fp", F.lit("kept"))
+    assert keep_one_per_group(named).first().asDict() == {"doc_id": 1, "text": "MIT License", "_row": "kept", "_fp": "kept"}
 
 
 def test_answers_that_look_like_speaker_names_keep_their_text(spark):
