@@ -4,7 +4,6 @@ from stockyard.functions.keys import md5_text, surrogate_key
 from stockyard.functions.numeric import (
     exact_mean,
     pct_change,
-    round_half_up,
     safe_pct,
 )
 from stockyard.functions.text import (
@@ -22,7 +21,6 @@ __all__ = [
     "surrogate_key",
     "exact_mean",
     "pct_change",
-    "round_half_up",
     "safe_pct",
     "blank_as_null",
     "is_decimal_text",

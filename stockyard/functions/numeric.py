@@ -18,11 +18,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def round_half_up(c: Column | str, scale: int) -> Column:
-    """Round to ``scale`` places, halves away from zero."""
-    return F.round(_col(c), scale)
-
-
 def rounded_quotient(num: Column | str, den: Column | str, scale: int) -> Column:
     """``num / den`` rounded once, halves away from zero, to ``scale`` places.
 

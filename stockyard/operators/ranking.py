@@ -1,4 +1,4 @@
-"""Top-n boards and rank pivots."""
+"""Top-n boards."""
 
 from __future__ import annotations
 
@@ -37,18 +37,3 @@ def top_and_bottom(
     top = top_n(df, top_order, n, rank_col).withColumn(side_col, F.lit(labels[0]))
     bottom = top_n(df, bottom_order, n, rank_col).withColumn(side_col, F.lit(labels[1]))
     return top.unionByName(bottom)
-
-
-def pivot_ranks(
-    df: DataFrame,
-    keys: Sequence[str],
-    rank_col: str,
-    label: Column,
-    k: int,
-    name: str,
-) -> DataFrame:
-    """Turn ranks 1..k into columns ``rank_<i>_<name>``; NULL where a rank is missing."""
-    aggs = [
-        F.max(F.when(F.col(rank_col) == i, label)).alias(f"rank_{i}_{name}") for i in range(1, k + 1)
-    ]
-    return df.groupBy(*keys).agg(*aggs)
