@@ -51,10 +51,13 @@ def broker_positions(staged: DataFrame, latest_only: bool = True) -> DataFrame:
     ``scraped_at``, then the smallest quantity); a broker missing from a
     later scrape keeps its earlier row.  Sides are normalised only for the
     sums, so 'Buy' and 'buy ' rows both count; unknown sides add 0.
+
+    Holdings are shuffled once, by symbol: that keeps together all that these
+    sums and the reports per symbol group by, so neither shuffles them again.
     """
     df = latest_slice(staged, "scraped_date") if latest_only else staged
     last = keep_first(
-        df,
+        df.repartition("symbol"),
         ["scraped_date", "symbol", "broker_id", "transaction_type", "period_range"],
         [F.col("scraped_at").desc_nulls_last(), F.col("quantity").asc_nulls_last()],
     )
@@ -78,9 +81,21 @@ def broker_sentiment(positions: DataFrame) -> DataFrame:
     Brokers are ranked within (scraped_date, symbol) across periods; a rank
     is shown on a period's row only when that broker row has the period.
     """
-    totals = positions.groupBy("scraped_date", "period_range", "symbol").agg(
+    part = Window.partitionBy("scraped_date", "symbol")
+    ties = [F.col("broker_id").asc_nulls_last(), F.col("period_range").asc_nulls_last()]
+    ranked = positions.withColumns(
+        {
+            "__buyer": F.row_number().over(part.orderBy(F.col("net_qty").desc_nulls_last(), *ties)),
+            "__dumper": F.row_number().over(part.orderBy(F.col("net_qty").asc_nulls_last(), *ties)),
+        }
+    )
+    buyer_label = F.concat(F.col("broker_id"), F.lit(" ("), F.col("net_qty").cast("string"), F.lit(")"))
+    dumper_label = F.concat(F.col("broker_id"), F.lit(" ("), F.abs(F.col("net_qty")).cast("string"), F.lit(")"))
+    totals = ranked.groupBy("scraped_date", "period_range", "symbol").agg(
         F.sum("buy_qty").cast("bigint").alias("total_buy_qty"),
         F.sum("sell_qty").cast("bigint").alias("total_sell_qty"),
+        *[F.max(F.when(F.col("__buyer") == i, buyer_label)).alias(f"rank_{i}_buyer") for i in (1, 2, 3)],
+        *[F.max(F.when(F.col("__dumper") == i, dumper_label)).alias(f"rank_{i}_dumper") for i in (1, 2, 3)],
     )
     buy = F.col("total_buy_qty").cast(T.DecimalType(20, 0))
     sell = F.col("total_sell_qty").cast(T.DecimalType(20, 0))
@@ -90,36 +105,14 @@ def broker_sentiment(positions: DataFrame) -> DataFrame:
         .when((total > 0) & (sell * 100 >= total * 60), F.lit("BEARISH"))
         .otherwise(F.lit("NEUTRAL"))
     )
-    totals = totals.select(
-        "scraped_date",
-        "period_range",
-        "symbol",
-        "total_buy_qty",
-        "total_sell_qty",
-        _pressure(buy, total).alias("weekly_buy_pressure_pct"),
-        _pressure(sell, total).alias("weekly_sell_pressure_pct"),
-        status.alias("sentiment_status"),
-    )
-
-    part = Window.partitionBy("scraped_date", "symbol")
-    ties = [F.col("broker_id").asc_nulls_last(), F.col("period_range").asc_nulls_last()]
-    ranked = positions.select(
-        "scraped_date",
-        "symbol",
-        "period_range",
-        "broker_id",
-        "net_qty",
-        F.row_number().over(part.orderBy(F.col("net_qty").desc_nulls_last(), *ties)).alias("__buyer"),
-        F.row_number().over(part.orderBy(F.col("net_qty").asc_nulls_last(), *ties)).alias("__dumper"),
-    ).where((F.col("__buyer") <= 3) | (F.col("__dumper") <= 3))
-    buyer_label = F.concat(F.col("broker_id"), F.lit(" ("), F.col("net_qty").cast("string"), F.lit(")"))
-    dumper_label = F.concat(F.col("broker_id"), F.lit(" ("), F.abs(F.col("net_qty")).cast("string"), F.lit(")"))
-    leaders = ranked.groupBy("scraped_date", "symbol", "period_range").agg(
-        *[F.max(F.when(F.col("__buyer") == i, buyer_label)).alias(f"rank_{i}_buyer") for i in (1, 2, 3)],
-        *[F.max(F.when(F.col("__dumper") == i, dumper_label)).alias(f"rank_{i}_dumper") for i in (1, 2, 3)],
+    rows = totals.withColumns(
+        {
+            "weekly_buy_pressure_pct": _pressure(buy, total),
+            "weekly_sell_pressure_pct": _pressure(sell, total),
+            "sentiment_status": status,
+        }
     )
-    joined = totals.join(leaders, ["scraped_date", "period_range", "symbol"], "left")
-    return joined.select(*SENTIMENT_COLUMNS)
+    return rows.select(*SENTIMENT_COLUMNS)
 
 
 def missed_scrapes(listed: DataFrame, holdings: DataFrame) -> DataFrame:
