@@ -27,3 +27,12 @@ def test_sentiment_shuffles_holdings_once(holdings):
     assert _shuffles(sentiment) == 1
     got = {(str(r.scraped_date), r.symbol, r.total_buy_qty, r.total_sell_qty, r.rank_1_buyer, r.rank_1_dumper) for r in sentiment.collect()}
     assert got == {row for s in ("AAA", "BBB") for row in [("2026-01-04", s, 5, 0, "1 (5)", "1 (5)"), ("2026-01-05", s, 7, 9, "1 (7)", "2 (9)")]}
+
+
+def test_sentiment_of_a_streams_cached_batch_shuffles_it_once(holdings):
+    batch = holdings.persist()
+    try:
+        later = broker_sentiment(_positions(batch)).where("scraped_date > date'2026-01-04'")
+        assert _shuffles(later) == 1 and later.count() == 2
+    finally:
+        batch.unpersist()
