@@ -43,12 +43,11 @@ def broker_net_streaks(positions: DataFrame) -> DataFrame:
     Gaps and islands: dates are numbered per symbol, the positive dates per
     (symbol, broker); their difference is constant along a run.
     """
-    daily = positions.groupBy("symbol", "broker_id", "scraped_date").agg(F.sum("net_qty").alias("net"))
-    dates = positions.select("symbol", "scraped_date").distinct()
-    numbered = dates.withColumn(
-        "__day", F.row_number().over(Window.partitionBy("symbol").orderBy("scraped_date"))
-    )
-    positive = daily.where(F.col("net") > 0).join(numbered, ["symbol", "scraped_date"])
+    known = positions.where(F.col("symbol").isNotNull() & F.col("scraped_date").isNotNull())
+    daily = known.groupBy("symbol", "broker_id", "scraped_date").agg(F.sum("net_qty").alias("net"))
+    # Every scrape date of a symbol has a row here, so their dense rank numbers the dates.
+    day = F.dense_rank().over(Window.partitionBy("symbol").orderBy("scraped_date"))
+    positive = daily.withColumn("__day", day).where(F.col("net") > 0)
     run_id = F.col("__day") - F.row_number().over(
         Window.partitionBy("symbol", "broker_id").orderBy("__day")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from stockyard.plans.broker_analytics import broker_net_streaks
 from stockyard.plans.brokers import broker_positions, broker_sentiment, stage_holdings
 
 
@@ -36,3 +37,9 @@ def test_sentiment_of_a_streams_cached_batch_shuffles_it_once(holdings):
         assert _shuffles(later) == 1 and later.count() == 2
     finally:
         batch.unpersist()
+
+
+def test_net_streaks_shuffle_holdings_once(holdings):
+    streaks = broker_net_streaks(_positions(holdings))
+    assert _shuffles(streaks) == 1
+    assert {(r.symbol, r.broker_id, r.longest_streak) for r in streaks.collect()} == {("AAA", "1", 2), ("BBB", "1", 2)}
