@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stockyard.plans.broker_analytics import broker_net_streaks
+from stockyard.plans.broker_reach import daily_brokers
 from stockyard.plans.brokers import broker_positions, broker_sentiment, stage_holdings
 
 
@@ -43,3 +44,8 @@ def test_net_streaks_shuffle_holdings_once(holdings):
     streaks = broker_net_streaks(_positions(holdings))
     assert _shuffles(streaks) == 1
     assert {(r.symbol, r.broker_id, r.longest_streak) for r in streaks.collect()} == {("AAA", "1", 2), ("BBB", "1", 2)}
+
+
+def test_daily_brokers_shuffle_holdings_once(holdings):
+    summary = daily_brokers(_positions(holdings))
+    assert _shuffles(summary) == 1 and summary.count() == 6
