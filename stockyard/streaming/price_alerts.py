@@ -13,8 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,31 +30,30 @@ MOVED = 10
 ALERTS = ["stock_symbol", "alert", "raised_at", "base_price", "price"]
 #: Prices are whole numbers of 1/10000 inside the fold, so that comparisons are exact.
 _UNIT = 10_000
-_FOLDED = "stock_symbol string, alert string, at timestamp_ntz, base long, price long, told boolean"
-
-
-def _followed(rows: pd.DataFrame) -> pd.DataFrame:
-    """Alerts of one stock over its snapshots in order, then its state (a row without an alert).
-
-    The first row is the stock's earlier state, if it has one.
-    """
-    rows = rows.sort_values("at")
-    symbol, found, base, last, close, told = rows["stock_symbol"].iloc[0], [], None, None, None, False
-    for at, price, stored, old_base, old_told in zip(rows["at"], rows["price"].astype(object), rows["stored"], rows["base"].astype(object), rows["told"], strict=True):
-        price = None if pd.isna(price) else int(price)
-        if stored:
-            base, last, close, told = None if pd.isna(old_base) else int(old_base), at, price, old_told
-            continue
-        if last is not None and at - last > QUIET and not told:
-            found.append((symbol, "quiet", last + QUIET, base, close, None))
-        if price is not None and base is None:
-            base = price
-        elif price is not None and abs(price - base) * MOVED >= base:
-            found.append((symbol, "move", at, base, price, None))
-            base = price
-        last, close, told = at, price, False
-    found.append((symbol, None, last, base, close, told))
-    return pd.DataFrame(found, columns=["stock_symbol", "alert", "at", "base", "price", "told"]).astype({"base": "Int64", "price": "Int64", "told": "boolean"})
+_ALERTS = "array<struct<alert: string, at: timestamp_ntz, base: long, price: long>>"
+
+
+def _followed(state: Column, quotes: Column) -> Column:
+    """State of one stock, with its new alerts, after its snapshots ``quotes``, in order, follow ``state``."""
+
+    def step(old: Column, quote: Column) -> Column:
+        base, price = old["base"], quote["price"]
+        silent = (quote["at"] > old["at"] + F.lit(QUIET)) & ~old["told"]
+        moved = F.abs(price - base).cast("decimal(20,0)") * MOVED >= base
+        raised = F.array(
+            F.when(silent, F.struct(F.lit("quiet").alias("alert"), (old["at"] + F.lit(QUIET)).alias("at"), base.alias("base"), old["price"].alias("price"))),
+            F.when(moved, F.struct(F.lit("move").alias("alert"), quote["at"].alias("at"), base.alias("base"), price.alias("price"))),
+        )
+        return F.struct(
+            quote["at"].alias("at"),
+            F.when(base.isNull() | moved, price).otherwise(base).alias("base"),
+            price.alias("price"),
+            F.lit(False).alias("told"),
+            F.when(silent | moved, F.concat(old["alerts"], F.array_compact(raised))).otherwise(old["alerts"]).alias("alerts"),
+        )
+
+    first = F.struct(*[state[c].alias(c) for c in ("at", "base", "price")], F.coalesce(state["told"], F.lit(False)).alias("told"), F.array().cast(_ALERTS).alias("alerts"))
+    return F.aggregate(quotes, first, step)
 
 
 def follow(state: DataFrame | None, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,12 +64,15 @@ def follow(state: DataFrame | None, quotes: DataFrame) -> tuple[DataFrame, DataF
     rows = one.select("stock_symbol", F.col("as_of_date").alias("at"), F.lit(None).cast("long").alias("base"), price, F.lit(False).alias("told"), F.lit(False).alias("stored"))
     if state is not None:
         rows = rows.unionByName(state.withColumn("stored", F.lit(True)))
-    folded = settled(rows.groupBy("stock_symbol").applyInPandas(_followed, _FOLDED))
-    stocks = folded.where("alert is null").drop("alert")
-    end = F.col("at") + F.expr(f"interval {QUIET.days} days")
+    before = F.max(F.when(F.col("stored"), F.struct("at", "base", "price", "told")))
+    new = F.sort_array(F.collect_list(F.when(~F.col("stored"), F.struct("at", "price"))))
+    stock = rows.groupBy("stock_symbol").agg(before.alias("before"), new.alias("new"))
+    folded = settled(stock.select("stock_symbol", _followed(F.col("before"), F.col("new")).alias("now")).select("stock_symbol", "now.*"))
+    stocks = folded.drop("alerts")
+    end = F.col("at") + F.lit(QUIET)
     silent = (end < stocks.select(F.max("at")).scalar()) & ~F.col("told")
     quiet = stocks.where(silent).select("stock_symbol", F.lit("quiet").alias("alert"), end.alias("at"), "base", "price")
-    alerts = folded.where("alert is not null").drop("told").unionByName(quiet)
+    alerts = folded.select("stock_symbol", F.inline("alerts")).unionByName(quiet)
     prices = [(F.col(c) / F.lit(_UNIT).cast("decimal(5,0)")).cast("decimal(18,4)").alias(name) for c, name in (("base", "base_price"), ("price", "price"))]
     return alerts.select("stock_symbol", "alert", F.col("at").alias("raised_at"), *prices), stocks.withColumn("told", F.col("told") | silent)
 

@@ -17,6 +17,7 @@ from stockyard.sinks.compaction import compact_loads, reading
 from stockyard.sinks.quote_versions import merge_versions, read_as_of, read_versions
 from stockyard.sinks.tables import append_load, append_newer, next_load, read_loads
 from stockyard.storage import names_in
+from stockyard.streaming import price_alerts
 from stockyard.streaming.price_alerts import read_alerts, start_alert_stream
 from stockyard.streaming.quote_history import read_quote_history
 
@@ -165,3 +166,13 @@ def test_alerts_do_not_depend_on_batches_or_stops(spark, odd_dir, tmp_path):
     assert len(alerts) == len(set(alerts))
     assert set(alerts) == _alerts(read_quote_history(spark, paths[0]).collect())
     assert set(alerts) == {tuple(r) for r in histories.price_alerts_stream(spark, odd_dir).collect()}
+
+
+def test_alerts_start_no_python_per_stock(spark, monkeypatch):
+    monkeypatch.setattr(price_alerts, "settled", lambda df: df)
+    rows = [("A", "k1", dt.datetime(2026, 1, 4, 15), 100), ("A", "k2", dt.datetime(2026, 1, 5, 15), 110), ("B", "k3", dt.datetime(2026, 1, 20, 15), 5)]
+    quotes = spark.createDataFrame(rows, "stock_symbol string, stock_date_key string, as_of_date timestamp_ntz, price int").withColumn("closing_price", F.col("price").cast("decimal(18,4)"))
+    alerts, state = price_alerts.follow(None, quotes)
+    assert "InPandas" not in alerts._jdf.queryExecution().executedPlan().toString()
+    assert {(r.stock_symbol, r.alert, r.raised_at.day, r.base_price, r.price) for r in alerts.collect()} == {("A", "move", 5, 100, 110), ("A", "quiet", 12, 110, 110)}
+    assert {(r.stock_symbol, r.base, r.told) for r in state.collect()} == {("A", 1_100_000, True), ("B", 50_000, False)}
