@@ -105,6 +105,19 @@ def test_nearest_paths_equal_comparing_all(spark, monkeypatch, block):
     assert got == {s: sorted((round(_distance(paths[s], paths[o], 5), 6), o) for o in paths if o != s)[:5] for s in paths}
 
 
+def test_bounds_leave_out_far_paths_and_no_near_one():
+    rng = np.random.default_rng(8)
+    paths = np.cumsum(rng.normal(size=(160, 60)), axis=1)
+    paths = (paths - paths.mean(axis=1, keepdims=True)) / paths.std(axis=1, keepdims=True)
+    a, b = paths[:80], paths[80:]
+    i, j = (x.ravel() for x in np.indices((80, 80)))
+    distances = price_paths.warped(a[i], b[j], 5)
+    most = np.full(80, np.quantile(distances, 0.02))
+    kept = set(zip(*price_paths._within(a, b, most, most, 5, False), strict=True))
+    assert {(x, y) for x, y, d in zip(i, j, distances, strict=True) if d <= most[0]} <= kept
+    assert len(kept) < len(i) / 5
+
+
 def test_similar_sets_equal_comparing_all(spark):
     rng = random.Random(9)
     sets = {tuple(sorted(rng.sample("abcdefghijkl", rng.randint(1, 11)))) for _ in range(150)}
