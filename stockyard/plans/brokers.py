@@ -14,6 +14,8 @@ from stockyard.operators.slicing import latest_slice
 from stockyard.schemas import SENTIMENT_COLUMNS
 
 POSITION_KEY = ["scraped_date", "symbol", "broker_id", "period_range"]
+#: Holdings that a task sorts at once: some 60 MB, which fits its share of a small executor's memory.
+HOLDINGS_PER_TASK = 500_000
 
 
 def scrape_time(col: str = "scraped_at") -> F.Column:
@@ -44,6 +46,16 @@ def stage_holdings(raw: DataFrame) -> DataFrame:
     )
 
 
+def _by_symbol(staged: DataFrame) -> DataFrame:
+    """Holdings shuffled by symbol into as many parts as their number asks for.
+
+    Shuffled holdings are several times smaller than the same rows in memory, so parts
+    merged by their shuffled size would be too large to sort without spilling to disk.
+    """
+    parts = max(staged.sparkSession.sparkContext.defaultParallelism, -(-staged.count() // HOLDINGS_PER_TASK))
+    return staged.repartition(parts, "symbol")
+
+
 def broker_positions(staged: DataFrame, latest_only: bool = True) -> DataFrame:
     """Buy, sell and net quantity per (scraped_date, symbol, broker, period).
 
@@ -55,9 +67,8 @@ def broker_positions(staged: DataFrame, latest_only: bool = True) -> DataFrame:
     Holdings are shuffled once, by symbol: that keeps together all that these
     sums and the reports per symbol group by, so neither shuffles them again.
     """
-    df = latest_slice(staged, "scraped_date") if latest_only else staged
     last = keep_first(
-        df.repartition("symbol"),
+        latest_slice(staged, "scraped_date").repartition("symbol") if latest_only else _by_symbol(staged),
         ["scraped_date", "symbol", "broker_id", "transaction_type", "period_range"],
         [F.col("scraped_at").desc_nulls_last(), F.col("quantity").asc_nulls_last()],
     )

@@ -26,19 +26,17 @@ def apply_holdings_batch(batch: DataFrame, epoch: int, target: str, run_ts: _dt.
     """Add one micro-batch of raw holdings to the sentiment history at ``target``."""
     stored = read_loads(batch.sparkSession, target, exclude=load_id(epoch))
     stamp = run_ts or _dt.datetime.now().replace(microsecond=0)
-    landed = with_open_rows(batch, target, epoch).persist()
-    try:
-        day = F.to_date(F.col("scraped_at").try_cast("timestamp_ntz"))
-        latest = landed.select(F.max(day)).scalar()
-        rows = broker_sentiment(broker_positions(stage_holdings(landed), latest_only=False))
-        if stored is not None:
-            mark = stored.select(F.max("scraped_date")).scalar()
-            rows = rows.where(mark.isNull() | (F.col("scraped_date") > mark))
-        rows = rows.select(*SENTIMENT_COLUMNS, F.lit(stamp).cast("timestamp").alias("loaded_at"))
-        append_load(rows.where(F.col("scraped_date") < latest), target, load_id(epoch))
-        keep_open(landed.where(day == latest), rows.where(F.col("scraped_date") == latest), target, epoch)
-    finally:
-        landed.unpersist()
+    # Read again for each use: cached, a large batch would take the memory that its sorts need.
+    landed = with_open_rows(batch, target, epoch)
+    day = F.to_date(F.col("scraped_at").try_cast("timestamp_ntz"))
+    latest = F.date_from_unix_date(F.lit(landed.select(F.unix_date(F.max(day))).first()[0]).cast("int"))
+    rows = broker_sentiment(broker_positions(stage_holdings(landed), latest_only=False))
+    if stored is not None:
+        mark = stored.select(F.max("scraped_date")).scalar()
+        rows = rows.where(mark.isNull() | (F.col("scraped_date") > mark))
+    rows = rows.select(*SENTIMENT_COLUMNS, F.lit(stamp).cast("timestamp").alias("loaded_at"))
+    append_load(rows.where(F.col("scraped_date") < latest), target, load_id(epoch))
+    keep_open(landed.where(day == latest), rows.where(F.col("scraped_date") == latest), target, epoch)
 
 
 def start_sentiment_stream(

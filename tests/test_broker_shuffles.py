@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from stockyard.plans import brokers
 from stockyard.plans.broker_analytics import broker_net_streaks
 from stockyard.plans.broker_reach import daily_brokers
 from stockyard.plans.brokers import broker_positions, broker_sentiment, stage_holdings
@@ -49,3 +51,11 @@ def test_net_streaks_shuffle_holdings_once(holdings):
 def test_daily_brokers_shuffle_holdings_once(holdings):
     summary = daily_brokers(_positions(holdings))
     assert _shuffles(summary) == 1 and summary.count() == 6
+
+
+def test_parts_of_the_shuffle_grow_with_the_holdings(spark, holdings, monkeypatch):
+    many = holdings.drop("symbol").crossJoin(spark.range(200).select(F.concat(F.lit("S"), "id").alias("symbol")))
+    monkeypatch.setattr(brokers, "HOLDINGS_PER_TASK", 60)
+    parts = _positions(many).groupBy(F.spark_partition_id().alias("part")).count().collect()
+    # 1,200 holdings in 20 parts; merged by their few shuffled bytes they would all be sorted in one.
+    assert 10 < len(parts) <= 20 and sum(r["count"] for r in parts) == 600
